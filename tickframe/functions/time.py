@@ -89,6 +89,13 @@ def hhmm_to_ms(hhmm: int) -> int:
     return (hours * 60 + minutes) * 60_000
 
 
-def tick_order_key(ts: Column, deal_id: Column) -> Column:
-    """Ordering key of trades: by time, then by deal number within a millisecond."""
-    return F.struct(ts.alias("ts"), deal_id.alias("deal_id"))
+def tick_order_key(ts: Column, deal_id: Column, price: Column | None = None) -> Column:
+    """Ordering key of trades: by time, then by deal number within a millisecond.
+
+    A repeated deal reported with two prices is ordered by price as a last
+    resort, so the open and close never depend on the order rows arrive in.
+    """
+    fields = [ts.alias("ts"), deal_id.alias("deal_id")]
+    if price is not None:
+        fields.append(price.alias("price"))
+    return F.struct(*fields)

@@ -28,7 +28,7 @@ def _closes_at(ticks: DataFrame, width_ms: int) -> DataFrame:
     return (
         ticks.withColumn("bar_start", bar_start(F.col("ts"), width_ms))
         .groupBy("symbol", "bar_start")
-        .agg(F.max_by(F.col("price"), tick_order_key(F.col("ts"), F.col("deal_id"))).alias("close"))
+        .agg(F.max_by(F.col("price"), tick_order_key(F.col("ts"), F.col("deal_id"), F.col("price"))).alias("close"))
         .select("symbol", F.lit(width_ms).cast("bigint").alias("width_ms"), "bar_start", "close")
     )
 
@@ -48,5 +48,5 @@ def close_bars(ticks: DataFrame, widths_ms: Sequence[int]) -> DataFrame:
         expand_widths(ticks, widths)
         .withColumn("bar_start", bar_start(F.col("ts"), F.col("width_ms")))
         .groupBy("symbol", "width_ms", "bar_start")
-        .agg(F.max_by(F.col("price"), tick_order_key(F.col("ts"), F.col("deal_id"))).alias("close"))
+        .agg(F.max_by(F.col("price"), tick_order_key(F.col("ts"), F.col("deal_id"), F.col("price"))).alias("close"))
     )

@@ -29,7 +29,7 @@ CANDLE_COLUMNS = ["open", "high", "low", "close"]
 
 def ohlc_aggregates(price: str = "price", order: Column | None = None) -> list[Column]:
     """Aggregate expressions of a candle over ticks ordered by ``order``."""
-    key = tick_order_key(F.col("ts"), F.col("deal_id")) if order is None else order
+    key = tick_order_key(F.col("ts"), F.col("deal_id"), F.col(price)) if order is None else order
     return [
         F.min_by(F.col(price), key).alias("open"),
         F.max(price).alias("high"),

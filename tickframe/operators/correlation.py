@@ -179,19 +179,21 @@ def strength(col: str = "corr") -> Column:
     return F.round(F.abs(col), ORDER_DECIMALS)
 
 
-REPORT_ORDER = [
-    F.col("sec1").asc(),
-    F.col("sec2").asc(),
-    F.col("width").desc(),
-    F.col("shift").asc(),
-    strength().asc(),
-    F.col("corr").asc(),
-]
+def report_order() -> list[Column]:
+    """Published report order: sec1, sec2, width descending, shift, |corr|, then corr."""
+    return [
+        F.col("sec1").asc(),
+        F.col("sec2").asc(),
+        F.col("width").desc(),
+        F.col("shift").asc(),
+        strength().asc(),
+        F.col("corr").asc(),
+    ]
 
 
 def sort_report(report: DataFrame) -> DataFrame:
     """Order a report by sec1, sec2, width descending, shift, then |corr| ascending."""
-    return report.orderBy(*REPORT_ORDER)
+    return report.orderBy(*report_order())
 
 
 def with_position(df: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -203,7 +205,9 @@ def with_position(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return df.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
-STRENGTH_ORDER = [strength().desc(), F.col("sec1").asc(), F.col("sec2").asc()]
+def strength_order() -> list[Column]:
+    """Strongest first: |corr| descending, then sec1, sec2."""
+    return [strength().desc(), F.col("sec1").asc(), F.col("sec2").asc()]
 
 
 def rank_by_strength(corr: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -212,7 +216,7 @@ def rank_by_strength(corr: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     Ties are broken by sec1, sec2 and then ``extra`` columns; there is no
     limit, so ``.filter(position <= k)`` or ``limit(k)`` makes it a top-k.
     """
-    order = STRENGTH_ORDER + [F.col(c).asc() for c in extra]
+    order = strength_order() + [F.col(c).asc() for c in extra]
     return with_position(corr, order)
 
 
@@ -222,7 +226,7 @@ def top_by_strength(corr: DataFrame, k: int, extra: Sequence[str] = ("shift",))
     Each task keeps its own top ``k`` before one merge, so only ``k`` rows per
     task move, whatever the input size.
     """
-    order = STRENGTH_ORDER + [F.col(c).asc() for c in extra]
+    order = strength_order() + [F.col(c).asc() for c in extra]
     top = corr.orderBy(*order).limit(k)
     return with_position(top, order)
 

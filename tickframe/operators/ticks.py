@@ -77,10 +77,13 @@ def dedupe_trades(raw: DataFrame) -> DataFrame:
 
     Rows without a deal number are dropped. The choice is an aggregate, so
     map-side partial aggregation collapses copies before the shuffle and a
-    deal delivered many times never lands whole in one task.
+    deal delivered many times never lands whole in one task. Deliveries tied
+    on arrival time are ordered by their other columns, so the pick is stable.
     """
     others = [c for c in TRADE_COLUMNS if c != "id_deal"]
-    first = F.min_by(F.struct(*others), F.col("recv_ts")).alias("row")
+    order = ["recv_ts"] + [c for c in others if c != "recv_ts"]
+    row = F.struct(*[F.col(c) for c in order])
+    first = F.min(row).alias("row")
     return (
         raw.filter(F.col("id_deal").isNotNull())
         .groupBy("id_deal")

@@ -71,8 +71,8 @@ LINE_TICKS_SQL = (
 def ohlc_sql(ticks: str, keys: str, key_select: str) -> str:
     """OHLC per ``keys`` over a ticks relation."""
     return (
-        f"SELECT {key_select}, arg_min(price, (ts, deal_id)) AS open, max(price) AS high, "
-        f"min(price) AS low, arg_max(price, (ts, deal_id)) AS close FROM {ticks} GROUP BY {keys}"
+        f"SELECT {key_select}, arg_min(price, (ts, deal_id, price)) AS open, max(price) AS high, "
+        f"min(price) AS low, arg_max(price, (ts, deal_id, price)) AS close FROM {ticks} GROUP BY {keys}"
     )
 
 
@@ -80,7 +80,7 @@ def close_bars_sql(ticks: str, widths: list[int]) -> str:
     values = ", ".join(f"({w})" for w in widths)
     return (
         f"SELECT symbol, w.width_ms, {bar_start_sql('ts', 'w.width_ms')} AS bar_start, "
-        f"arg_max(price, (ts, deal_id)) AS close FROM {ticks}, (VALUES {values}) w(width_ms) "
+        f"arg_max(price, (ts, deal_id, price)) AS close FROM {ticks}, (VALUES {values}) w(width_ms) "
         "GROUP BY ALL"
     )
 

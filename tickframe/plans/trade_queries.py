@@ -24,7 +24,7 @@ from tickframe.operators.candles import (
     ohlc,
 )
 from tickframe.operators.correlation import (
-    REPORT_ORDER,
+    report_order,
     align_pairs,
     best_lag,
     correlation_report,
@@ -90,8 +90,9 @@ def trade_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TRADE_DEDUPE_SQL = (
-    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id_deal ORDER BY recv_ts, "
-    "symbol, system, moment, price_deal, volume, open_pos, direction) AS rn FROM trades "
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id_deal ORDER BY recv_ts NULLS FIRST, "
+    "symbol NULLS FIRST, system NULLS FIRST, moment NULLS FIRST, price_deal NULLS FIRST, volume NULLS FIRST, "
+    "open_pos NULLS FIRST, direction NULLS FIRST) AS rn FROM trades "
     "WHERE id_deal IS NOT NULL) d WHERE rn = 1"
 )
 
@@ -354,7 +355,7 @@ TRADE_LAGGED_CORRELATION_SQL = sql.report_sql(PAIR_CORRELATION_SIGNED_SQL)
 def correlation_report_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The correlation report with its 1-based position in published order."""
     report = trade_lagged_correlation(spark, tables_dir)
-    return with_position(report, REPORT_ORDER).select("position", "sec1", "sec2", "width", "shift", "corr")
+    return with_position(report, report_order()).select("position", "sec1", "sec2", "width", "shift", "corr")
 
 
 CORRELATION_REPORT_SORTED_SQL = (
