@@ -17,6 +17,7 @@ from tickframe.functions.time import (
     bar_offset,
     bar_start,
     day_start,
+    event_time,
     format_moment,
     hhmm_to_ms,
     ms_of_day,
@@ -29,6 +30,7 @@ __all__ = [
     "bar_offset",
     "bar_start",
     "day_start",
+    "event_time",
     "format_moment",
     "hhmm_to_ms",
     "ms_of_day",

@@ -72,6 +72,16 @@ def truncate_to_ms(ts: Column) -> Column:
     return F.timestamp_add("MICROSECOND", -(micros % 1000), ts)
 
 
+def event_time(ts: Column) -> Column:
+    """A ``timestamp_ntz`` as a ``timestamp`` instant, reading the wall-clock value as UTC.
+
+    Streaming watermarks need instants; this mapping keeps order and spacing
+    exactly and does not depend on the session time zone.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts))
+
+
 def format_moment(ts: Column) -> Column:
     """``yyyyMMddHHmmssSSS`` rendering of a timestamp, the inverse of :func:`parse_moment`."""
     return F.date_format(ts, "yyyyMMddHHmmssSSS")
