@@ -7,6 +7,7 @@ outlives any executor. Nothing here falls back to a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +25,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder; an error naming the setting when it is missing."""
+    """The checkpoint folder; an error naming the setting when it is missing.
+
+    A session running on one machine (``local`` master) that names no folder
+    gets a fresh temporary one, since there every folder is seen by all tasks.
+    """
     root = checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError(
-            "this job keeps state between steps; set spark.checkpoint.dir to a shared folder"
-        )
-    return root
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickframe-"))
+        return spark.sparkContext.getCheckpointDir()
+    raise RuntimeError("this job keeps state between steps; set spark.checkpoint.dir to a shared folder")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
