@@ -8,9 +8,11 @@ outlives any executor. Nothing here falls back to a machine-local folder.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -57,3 +59,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
             spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
         return df.checkpoint(eager=True)
     return df
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to ``path/batch_id=<n>/attempt=<id>``, leaving earlier attempts alone.
+
+    A batch run again after a failure reads the same input offsets and so
+    writes the same rows in a new attempt; :func:`read_batches` keeps one.
+    Nothing is ever deleted or overwritten.
+    """
+    attempt = f"a{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Rows written by :func:`write_batch`, one attempt (the first) per batch, with ``batch_id``.
+
+    The attempt list holds one row per micro-batch, a number bounded by the
+    run time of the stream, so it is broadcast.
+    """
+    table = spark.read.parquet(path).withColumn("attempt", F.col("attempt").cast("string"))
+    first = table.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return table.join(F.broadcast(first), ["batch_id", "attempt"], "left_semi").drop("attempt")

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickframe.functions import bar_start, tick_order_key
 from tickframe.operators.ticks import clean_trades
 from tickframe.plans.pipelines import correlation_from_bars
+from tickframe.storage import read_batches, write_batch
 
 
 def partial_closes(batch: DataFrame, width_ms: int) -> DataFrame:
@@ -33,7 +34,7 @@ def partial_closes(batch: DataFrame, width_ms: int) -> DataFrame:
 def current_bars(spark: SparkSession, bars_path: str, width_ms: int) -> DataFrame:
     """Close bars from every stored partial: ``symbol, width_ms, bar_start, close``."""
     return (
-        spark.read.parquet(bars_path)
+        read_batches(spark, bars_path)
         .groupBy("symbol", "bar_start")
         .agg(F.max("last").alias("last"))
         .select("symbol", F.lit(width_ms).cast("bigint").alias("width_ms"), "bar_start", F.col("last.price").alias("close"))
@@ -53,15 +54,16 @@ def start_live_correlation(
     """Fold arriving trades into bars and rewrite the correlations after every batch.
 
     Writes ``bars_path/batch_id=<n>`` and ``corr_path/batch_id=<n>``; a replayed
-    batch replaces its own folders. :func:`latest_correlation` reads the newest.
+    batch adds an attempt with the same rows, and readers keep one.
+    :func:`latest_correlation` reads the newest batch.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        partial_closes(batch, width_ms).write.mode("overwrite").parquet(f"{bars_path}/batch_id={batch_id}")
+        write_batch(partial_closes(batch, width_ms), bars_path, batch_id)
         bars = current_bars(spark, bars_path, width_ms)
         corr = correlation_from_bars(bars, session, shifts).select("sec1", "sec2", "shift", "corr")
-        corr.write.mode("overwrite").parquet(f"{corr_path}/batch_id={batch_id}")
+        write_batch(corr, corr_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -70,6 +72,6 @@ def start_live_correlation(
 
 def latest_correlation(spark: SparkSession, corr_path: str) -> DataFrame:
     """The correlations written after the newest batch: ``sec1, sec2, shift, corr``."""
-    table = spark.read.parquet(corr_path)
+    table = read_batches(spark, corr_path)
     newest = table.agg(F.max("batch_id")).scalar()
     return table.filter(F.col("batch_id") == newest).select("sec1", "sec2", "shift", "corr")

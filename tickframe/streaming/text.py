@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.operators.text import tokens_of_lines, word_count
 from tickframe.sources.text import NOTICE_LINE_SCHEMA
+from tickframe.storage import read_batches, write_batch
 
 
 def read_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -28,11 +29,12 @@ def start_word_count(counts: DataFrame, output: str, checkpoint: str, available_
     """Write each micro-batch's changed totals to ``output/batch_id=<n>``.
 
     Totals only grow, so the current count of a word is its largest written
-    value (:func:`current_counts`). A replayed batch replaces its own folder.
+    value (:func:`current_counts`); a replayed batch adds an attempt with the
+    same totals, which changes nothing.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        write_batch(batch, output, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -41,4 +43,4 @@ def start_word_count(counts: DataFrame, output: str, checkpoint: str, available_
 
 def current_counts(spark: SparkSession, output: str) -> DataFrame:
     """The latest total of every word written by :func:`start_word_count`."""
-    return spark.read.parquet(output).groupBy("word").agg(F.max("count").alias("count"))
+    return read_batches(spark, output).groupBy("word").agg(F.max("count").alias("count"))

@@ -24,6 +24,7 @@ from tickframe.functions import bar_start, event_time, tick_order_key
 from tickframe.operators.candles import ohlc_aggregates
 from tickframe.operators.ticks import clean_trades, filter_session, tag_trades
 from tickframe.sources.trades import TRADE_COLUMNS, TRADE_SCHEMA
+from tickframe.storage import read_batches, write_batch
 
 
 def read_trade_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -128,10 +129,11 @@ def _first_arrivals(valid: DataFrame) -> DataFrame:
 def ingest_batch(batch: DataFrame, batch_id: int, ticks_path: str, quarantine_path: str) -> None:
     """Clean one micro-batch of the feed into the tick table and the quarantine.
 
-    Each batch writes its own ``batch_id=<n>`` folder, replacing it if the batch
-    is run again after a failure, so a restart neither loses nor repeats rows.
-    A deal already stored by an earlier batch is a replay and is skipped; the
-    feed arrives in ``recv_ts`` order, so the first stored row is the earliest.
+    Each batch writes a new attempt under its own ``batch_id=<n>`` folder and
+    readers keep one attempt per batch (:func:`tickframe.storage.read_batches`),
+    so a restart neither loses nor repeats rows. A deal already stored by an
+    earlier batch is a replay and is skipped; the feed arrives in ``recv_ts``
+    order, so the first stored row is the earliest.
     """
     spark = batch.sparkSession
     tagged = tag_trades(batch).persist()
@@ -143,24 +145,27 @@ def ingest_batch(batch: DataFrame, batch_id: int, ticks_path: str, quarantine_pa
         earlier = _stored_batches(spark, ticks_path, batch_id)
         if earlier is not None:
             fresh = fresh.join(earlier.select("deal_id"), "deal_id", "left_anti")
-        fresh.select("symbol", "ts", "deal_id", "price", "recv_ts").write.mode("overwrite").parquet(
-            f"{ticks_path}/batch_id={batch_id}"
-        )
-        tagged.filter(F.col("reason").isNotNull()).select(*TRADE_COLUMNS, "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{quarantine_path}/batch_id={batch_id}")
+        write_batch(fresh.select("symbol", "ts", "deal_id", "price", "recv_ts"), ticks_path, batch_id)
+        write_batch(tagged.filter(F.col("reason").isNotNull()).select(*TRADE_COLUMNS, "reason"), quarantine_path, batch_id)
     finally:
         tagged.unpersist()
 
 
 def _stored_batches(spark: SparkSession, path: str, before: int) -> DataFrame | None:
     try:
-        table = spark.read.parquet(path)
-    except Exception:
-        return None
+        table = read_batches(spark, path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
     return table.filter(F.col("batch_id") < before)
 
 
+def read_ingested(spark: SparkSession, path: str) -> DataFrame:
+    """The tick (or quarantine) table written by :func:`start_ingest`."""
+    return read_batches(spark, path).drop("batch_id")
+
+
 def start_ingest(
     stream: DataFrame, ticks_path: str, quarantine_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
