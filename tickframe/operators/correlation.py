@@ -7,10 +7,11 @@ consecutive *matched* bars of each pair, across gaps and nights, and their
 Pearson correlation measures how strongly one symbol's moves follow the other's.
 
 Plan shape: close bars are shuffled once by ``(width_ms, bar_start)`` for the
-pair join; the joined rows are shuffled once by pair key, and the return window
-and the correlation aggregate share that exchange. Per join key there are at
-most (symbols) x (symbols x shifts) rows, a bound set by the instrument list,
-not by the trade count.
+pair join; the joined rows are shuffled once by pair and day for the return
+window, and partial correlation sums are combined per pair. Per join key there
+are at most (symbols) x (symbols x shifts) rows, and per window task at most
+one day of one pair series: bounds set by the instrument list and the bar
+width, not by the trade count or the span of the history.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators.ticks import session_condition
+from tickframe.storage import cut_lineage
 
 PAIR_KEY = ["sec1", "sec2", "width_ms", "shift"]
 
@@ -96,13 +98,39 @@ def pair_returns(aligned: DataFrame) -> DataFrame:
     A return whose previous price is zero is undefined and its row is dropped
     for both legs. The first bar of a series gives no return.
     Returns ``sec1, sec2, width_ms, shift, bar_start, r1, r2``.
+
+    A series can span years, so it is never held by one task: returns inside
+    a day come from a window over (pair, day); the return into each day's
+    first bar comes from a second window over only the first and last bars
+    of every day, at most two rows per series and day.
     """
-    w = Window.partitionBy(*PAIR_KEY).orderBy("bar_start")
-    prev1, prev2 = F.lag("p1").over(w), F.lag("p2").over(w)
-    with_prev = aligned.select(*PAIR_KEY, "bar_start", "p1", "p2", prev1.alias("q1"), prev2.alias("q2"))
-    return with_prev.filter(
-        F.col("q1").isNotNull() & F.col("q2").isNotNull() & (F.col("q1") != 0) & (F.col("q2") != 0)
-    ).select(
+    day_key = [*PAIR_KEY, "day"]
+    in_day = Window.partitionBy(*day_key).orderBy("bar_start")
+    marked = aligned.withColumn("day", F.to_date("bar_start")).select(
+        *day_key,
+        "bar_start",
+        "p1",
+        "p2",
+        F.lag("p1").over(in_day).alias("q1"),
+        F.lag("p2").over(in_day).alias("q2"),
+        F.lead("bar_start").over(in_day).isNull().alias("is_last"),
+    )
+    inside = marked.filter(F.col("q1").isNotNull()).select(*PAIR_KEY, "bar_start", "p1", "p2", "q1", "q2")
+    ends = marked.filter(F.col("q1").isNull() | F.col("is_last")).select(
+        *PAIR_KEY, "bar_start", "p1", "p2", F.col("q1").isNull().alias("is_first")
+    )
+    across = Window.partitionBy(*PAIR_KEY).orderBy("bar_start")
+    openings = ends.select(
+        *PAIR_KEY,
+        "bar_start",
+        "p1",
+        "p2",
+        "is_first",
+        F.lag("p1").over(across).alias("q1"),
+        F.lag("p2").over(across).alias("q2"),
+    ).filter(F.col("is_first") & F.col("q1").isNotNull())
+    both = inside.unionByName(openings.drop("is_first"))
+    return both.filter((F.col("q1") != 0) & (F.col("q2") != 0)).select(
         *PAIR_KEY,
         "bar_start",
         ((F.col("p1") - F.col("q1")) / F.col("q1")).alias("r1"),
@@ -197,12 +225,26 @@ def sort_report(report: DataFrame) -> DataFrame:
 
 
 def with_position(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Add a 1-based ``position`` in ``order``.
+    """Add a 1-based ``position`` in ``order`` (which must be a total order).
 
-    Used on correlation results, whose size is bounded by pairs of instruments
-    times parameters rather than by trade volume, so one ordered task is cheap.
+    A distributed range sort puts the rows in order across partitions; each
+    row's position is its partition's offset plus its index in the partition.
+    Only one count per partition reaches the offsets, so no task ever holds
+    more than its own partition.
     """
-    return df.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    ranked = cut_lineage(
+        df.orderBy(*order).withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
+    )
+    sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: the offsets table is as small as the partition count.
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.col("_row") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    return (
+        ranked.join(F.broadcast(offsets), "_part")
+        .withColumn("position", (F.col("_offset") + local + 1).cast("bigint"))
+        .drop("_part", "_row", "_offset")
+    )
 
 
 def strength_order() -> list[Column]:
