@@ -14,8 +14,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     ``vertices`` has ``id``; ``edges`` has ``src`` and ``dst`` and is treated as
     undirected. Each round moves every label one hop along the edges with a
     join and a min-aggregate, and stops when no label changed, so the rounds
-    are bounded by the graph's diameter. Each round's labels are checkpointed
-    when a checkpoint folder is configured. Returns ``id, component``.
+    are bounded by the graph's diameter. Each round's labels are stored in the
+    checkpoint folder, so plans stay one round long. Returns ``id, component``.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.filter(F.col("src") != F.col("dst")).distinct()

@@ -50,6 +50,7 @@ from tickframe.operators.ticks import (
 from tickframe.plans import sql
 from tickframe.plans.pipelines import correlation_ranking, lagged_correlation
 from tickframe.sources.trades import moment_prefilter, read_trades
+from tickframe.storage import cut_lineage
 
 
 def trades_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,7 +436,24 @@ def correlation_clusters(spark: SparkSession, tables_dir: str, threshold: float
     corr = pair_correlation(pair_returns_op(align_pairs(bars, shifted, (1000, 1800))))
     links = corr.filter(F.abs("corr") >= threshold).select(F.col("sec1").alias("src"), F.col("sec2").alias("dst"))
     symbols = ticks.select(F.col("symbol").alias("id")).distinct()
-    return connected_components(symbols, links).select(F.col("id").alias("symbol"), F.col("component").alias("cluster"))
+    # Every round of the component search reads these; store them once.
+    labels = connected_components(cut_lineage(symbols), cut_lineage(links))
+    return labels.select(F.col("id").alias("symbol"), F.col("component").alias("cluster"))
+
+
+CORRELATION_CLUSTERS_SQL = f"""
+WITH RECURSIVE corr AS ({sql.signed_corr_sql(_BARS_10S_SQL, [0])}),
+links AS (
+  SELECT sec1 AS src, sec2 AS dst FROM corr WHERE abs(corr) >= 0.5
+  UNION SELECT sec2, sec1 FROM corr WHERE abs(corr) >= 0.5
+),
+syms AS (SELECT DISTINCT symbol FROM ({sql.VALID_TICKS_SQL}) v),
+reach(symbol, other) AS (
+  SELECT symbol, symbol FROM syms
+  UNION SELECT r.symbol, l.dst FROM reach r JOIN links l ON r.other = l.src
+)
+SELECT symbol, min(other) AS cluster FROM reach GROUP BY symbol
+"""
 
 
 def approx_lagged_correlation(

@@ -48,17 +48,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the checkpoint folder when one is set, else return it as is.
+    """Materialize ``df`` in the checkpoint folder and return a DataFrame that reads it back.
 
     Iterative jobs call this each round so their plans stay short and a lost
-    executor does not replay every earlier round.
+    executor does not replay every earlier round; jobs that read one result
+    twice call it so the work behind it is done once.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark):
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-        return df.checkpoint(eager=True)
-    return df
+    root = require_checkpoint_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
