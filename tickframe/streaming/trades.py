@@ -143,8 +143,12 @@ def ingest_batch(batch: DataFrame, batch_id: int, ticks_path: str, quarantine_pa
         )
         fresh = _first_arrivals(valid)
         earlier = _stored_batches(spark, ticks_path, batch_id)
-        if earlier is not None:
-            fresh = fresh.join(earlier.select("deal_id"), "deal_id", "left_anti")
+        lo, hi = valid.agg(F.min("deal_id"), F.max("deal_id")).first()
+        if earlier is not None and lo is not None:
+            # Only stored deals inside this batch's id range can be replays; the
+            # range reaches the Parquet scan, which skips files outside it.
+            seen = earlier.filter(F.col("deal_id").between(lo, hi)).select("deal_id")
+            fresh = fresh.join(seen, "deal_id", "left_anti")
         write_batch(fresh.select("symbol", "ts", "deal_id", "price", "recv_ts"), ticks_path, batch_id)
         write_batch(tagged.filter(F.col("reason").isNotNull()).select(*TRADE_COLUMNS, "reason"), quarantine_path, batch_id)
     finally:
