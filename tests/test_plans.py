@@ -1,6 +1,14 @@
 """Physical plans: built-in operators only, pruned scans, pushed-down ranges."""
 
+import datetime as dt
+import os
+import uuid
+
 from tickframe.plans import file_queries, trade_queries
+from tickframe.plans.backfill import day_candles
+from tickframe.sources.trades import read_trades
+from tickframe.storage import write_batch
+from tickframe.streaming.trades import stored_deals
 
 
 def _plan(df) -> str:
@@ -27,3 +35,21 @@ def test_date_range_reaches_the_scan(spark, sf001):
 def test_parse_is_not_repeated(spark, sf001):
     optimized = trade_queries.pair_correlation_signed(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("try_make_timestamp_ntz") <= 2
+
+
+def test_backfill_date_reaches_the_scan(spark, sf001):
+    trades = read_trades(spark, os.path.join(sf001, "trades.parquet"))
+    plan = _plan(day_candles(trades, dt.date(2026, 3, 10)))
+    assert "GreaterThanOrEqual(moment,20260309)" in plan and "LessThan(moment,20260311)" in plan
+
+
+def test_replay_check_reads_only_the_batch_id_range(spark, scratch):
+    path = os.path.join(scratch, f"stored-{uuid.uuid4().hex[:8]}")
+    rows = [("A", dt.datetime(2024, 1, 2, 10), i, 1.0, dt.datetime(2024, 1, 2, 10)) for i in range(10)]
+    stored = spark.createDataFrame(rows, "symbol string, ts timestamp_ntz, deal_id bigint, price double, recv_ts timestamp_ntz")
+    write_batch(stored, path, 0)
+    seen = stored_deals(spark, path, 1, 3, 5)
+    assert sorted(r.deal_id for r in seen.collect()) == [3, 4, 5]
+    plan = _plan(seen)
+    assert "GreaterThanOrEqual(deal_id,3)" in plan and "LessThanOrEqual(deal_id,5)" in plan
+    assert stored_deals(spark, path, 0, 3, 5).count() == 0

@@ -142,12 +142,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, ticks_path: str, quarantine_pa
             "symbol", "ts", F.col("id_deal").alias("deal_id"), F.col("price_deal").alias("price"), "recv_ts"
         )
         fresh = _first_arrivals(valid)
-        earlier = _stored_batches(spark, ticks_path, batch_id)
         lo, hi = valid.agg(F.min("deal_id"), F.max("deal_id")).first()
-        if earlier is not None and lo is not None:
-            # Only stored deals inside this batch's id range can be replays; the
-            # range reaches the Parquet scan, which skips files outside it.
-            seen = earlier.filter(F.col("deal_id").between(lo, hi)).select("deal_id")
+        seen = stored_deals(spark, ticks_path, batch_id, lo, hi) if lo is not None else None
+        if seen is not None:
             fresh = fresh.join(seen, "deal_id", "left_anti")
         write_batch(fresh.select("symbol", "ts", "deal_id", "price", "recv_ts"), ticks_path, batch_id)
         write_batch(tagged.filter(F.col("reason").isNotNull()).select(*TRADE_COLUMNS, "reason"), quarantine_path, batch_id)
@@ -155,6 +152,18 @@ def ingest_batch(batch: DataFrame, batch_id: int, ticks_path: str, quarantine_pa
         tagged.unpersist()
 
 
+def stored_deals(spark: SparkSession, ticks_path: str, before: int, lo: int, hi: int) -> DataFrame | None:
+    """Deal ids stored by batches before ``before`` within ``[lo, hi]``, or ``None`` before the first.
+
+    Only these can be replays of a batch whose ids span ``[lo, hi]``; the
+    range reaches the Parquet scan, which skips stored files outside it.
+    """
+    earlier = _stored_batches(spark, ticks_path, before)
+    if earlier is None:
+        return None
+    return earlier.filter(F.col("deal_id").between(lo, hi)).select("deal_id")
+
+
 def _stored_batches(spark: SparkSession, path: str, before: int) -> DataFrame | None:
     try:
         table = read_batches(spark, path)
