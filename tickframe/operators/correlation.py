@@ -75,6 +75,12 @@ def align_pairs(
     if session is not None:
         left = left.filter(session_condition(*session, time_col="bar_start"))
         right = right.filter(session_condition(*session, time_col="shifted_start"))
+    # Both sides are shuffled on (width, bar start) and each task hashes its
+    # share of the unshifted bars: a key holds at most one bar per symbol, so
+    # the hash tables stay small however skewed the trades are. This also
+    # keeps the planner from broadcasting the shifted side (one copy per
+    # shift), whose size it underestimates.
+    left = left.hint("shuffle_hash")
     cond = (
         (left["width_ms"] == right["width_ms_2"])
         & (left["bar_start"] == right["shifted_start"])
