@@ -121,6 +121,9 @@ def pair_returns(aligned: DataFrame) -> DataFrame:
         F.lag("p2").over(in_day).alias("q2"),
         F.lead("bar_start").over(in_day).isNull().alias("is_last"),
     )
+    # Both the in-day returns and the day openings read these rows; storing
+    # them once avoids running the pair join and the window twice.
+    marked = cut_lineage(marked)
     inside = marked.filter(F.col("q1").isNotNull()).select(*PAIR_KEY, "bar_start", "p1", "p2", "q1", "q2")
     ends = marked.filter(F.col("q1").isNull() | F.col("is_last")).select(
         *PAIR_KEY, "bar_start", "p1", "p2", F.col("q1").isNull().alias("is_first")
