@@ -61,6 +61,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as a table of its own in the checkpoint folder and return a DataFrame that reads it.
+
+    Unlike a checkpoint, which runs its plan once to compute and once to write,
+    this runs it once; the copy is compressed and later reads take only the
+    columns they need. The tables are unique to the call and stay until the
+    folder is cleaned.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``path/batch_id=<n>/attempt=<id>``, leaving earlier attempts alone.
 
