@@ -99,15 +99,15 @@ def plan(
     return store(shared.join(opened, levels, "left").join(cut, levels, "left"), "mix-plan")
 
 
-def _rows(docs: DataFrame, levels: Mapping[str, Column]) -> DataFrame:
-    named = [F.coalesce(c.cast("string"), F.lit("unknown")).alias(n) for n, c in levels.items()]
+def _rows(docs: DataFrame, levels: Mapping[str, str]) -> DataFrame:
+    named = [F.coalesce(F.expr(c).cast("string"), F.lit("unknown")).alias(n) for n, c in levels.items()]
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("n_tokens")
     return docs.select("doc_id", *named, F.xxhash64("doc_id", "text").alias("key"), words)
 
 
 def mix(
     docs: DataFrame,
-    levels: Mapping[str, Column],
+    levels: Mapping[str, str],
     weights: Mapping[tuple[str, ...], float],
     total: int | None = None,
     max_epochs: int = 4,
@@ -115,8 +115,8 @@ def mix(
 ) -> DataFrame:
     """``doc_id``, the levels, ``n_tokens`` (words) and ``times`` of every document that is taken at least once.
 
-    ``levels`` names the tree's levels from the root with their expressions over
-    ``docs``; a null value is the node ``unknown``. ``total`` is the budget in
+    ``levels`` names the tree's levels from the root with their SQL expressions
+    over ``docs``; a null value is the node ``unknown``. ``total`` is the budget in
     words, the corpus size if null; no document is taken more than ``max_epochs``
     times. A leaf never exceeds its budget: its last epoch ends before the first
     document that would. Documents without words are never taken. Equal rows
@@ -130,7 +130,7 @@ def mix(
 
 def mixed_documents(
     docs: DataFrame,
-    levels: Mapping[str, Column],
+    levels: Mapping[str, str],
     weights: Mapping[tuple[str, ...], float],
     total: int | None = None,
     max_epochs: int = 4,
@@ -139,7 +139,7 @@ def mixed_documents(
     """The rows of ``docs`` that :func:`mix` takes, each as often as it is taken, with their own columns only."""
     leaves = plan(store(_rows(docs, levels).drop("doc_id"), "mix-rows"), list(levels), weights, total, max_epochs, seed)
     row = unused("row", docs.columns)
-    named = [F.coalesce(c.cast("string"), F.lit("unknown")).alias(n) for n, c in levels.items()]
+    named = [F.coalesce(F.expr(c).cast("string"), F.lit("unknown")).alias(n) for n, c in levels.items()]
     whole = docs.select(F.struct(*docs.columns).alias(row), F.xxhash64("doc_id", "text").alias("key"), *named)
     some = whole.filter(F.col(row)["text"].rlike(WORD)).join(broadcast_if_small(leaves), list(levels))
     return some.select(row, F.explode(F.array_repeat(F.lit(0), _times(seed))).alias("time")).select(f"{row}.*")

@@ -111,9 +111,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 #: The tree to mix by: the crawl on its own, and all other sources as curated text.
 MIX_LEVELS = {
-    "domain": F.when(F.col("source") == "src0", "crawl").otherwise("curated"),
-    "language": F.col("lang"),
-    "origin": F.col("source"),
+    "domain": "CASE WHEN source = 'src0' THEN 'crawl' ELSE 'curated' END",
+    "language": "lang",
+    "origin": "source",
 }
 #: Weights among siblings; what isn't named weighs 1.
 MIX_WEIGHTS = {
