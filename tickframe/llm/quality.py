@@ -163,7 +163,7 @@ def outliers(
     for _ in range(steps):
         far = vectors.join(estimate, "group").select("group", "x", _distance().alias("d"))
         edge = far.groupBy("group").agg(F.percentile_approx("d", share, 1000).alias("edge"))
-        core = far.join(edge, "group").filter(F.col("d") <= F.col("edge"))
+        core = far.join(broadcast_if_small(store(edge, "edges")), "group").filter(F.col("d") <= F.col("edge"))
         sums = core.groupBy("group").agg(
             F.count("*").alias("n"), F.array(*[F.sum(F.col("x")[i]) for i in range(SIZE)]).alias("first"), second.alias("second")
         )
