@@ -110,6 +110,21 @@ def test_candles_count_only_trades_before_the_deadline(spark, run_dir):
     assert [(r.deal_id, r.bar_start) for r in spark.read.parquet(late_out).collect()] == [(5, T0)]
 
 
+def test_a_trade_dated_ahead_of_its_arrival_loses_no_bar(spark, run_dir):
+    landing = os.path.join(run_dir, "landing")
+    ahead = trade("A", sec(7 * 86400), 9, 99.0, sec(2))  # made-up wrong date
+    land(spark, landing, [trade("A", sec(1), 1, 10.0, sec(1)), ahead], 0)
+    for i, at in enumerate((61, 121, 4000), start=1):
+        land(spark, landing, [trade("A", sec(at), i + 1, 10.0 + i, sec(at))], i)
+    stream = live.live_candles(live.read_trade_stream(spark, landing))
+    out, ck = os.path.join(run_dir, "candles"), os.path.join(run_dir, "ck")
+    live.start_append(stream, out, ck).awaitTermination()
+    bars = {r.bar_start: r.close for r in spark.read.parquet(out).collect()}
+    assert bars == {sec(0): 10.0, sec(60): 11.0, sec(120): 12.0}
+    feed = spark.read.parquet(landing)
+    assert [r.deal_id for r in live.early_trades(feed).collect()] == [9]
+
+
 def test_running_word_count_resumes_without_recounting(spark, run_dir):
     landing, out, ck = (os.path.join(run_dir, n) for n in ("landing", "out", "ck"))
     first = [("a.txt", 1, "the cat\r"), ("a.txt", 2, "the  dog")]

@@ -35,7 +35,7 @@ def parse_moment(moment: Column) -> Column:
         F.lit(0),
     )
     return F.when(
-        moment.rlike(r"^[0-9]{17}$") & (sec <= 60),
+        moment.rlike(r"^[0-9]{17}\z") & (sec <= 60),
         F.timestamp_add("MILLISECOND", sec * 1000 + _digits(moment, 15, 3), minute_start),
     )
 

@@ -102,7 +102,7 @@ def events_as_ticks(events: DataFrame) -> DataFrame:
         truncate_to_ms(F.col("ts")).alias("ts"),
         F.col("event_id").alias("deal_id"),
         F.col("value").alias("price"),
-    ).na.drop(subset=TICK_COLUMNS)
+    ).filter(" AND ".join(f"{c} IS NOT NULL" for c in TICK_COLUMNS))
 
 
 def symbol_regex(pattern: str, match: str = "full") -> str:

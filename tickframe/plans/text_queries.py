@@ -67,9 +67,9 @@ def approx_heavy_words(spark: SparkSession, tables_dir: str, support: float = 0.
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct tokens of each bulletin (exact up to 4,096)."""
+    """Estimated distinct tokens of each bulletin (exact up to 16,384, within 5% beyond)."""
     tokens = tokens_of_lines(notice_lines_table(spark, tables_dir), keep=("doc_name",))
-    return approx_distinct_per_group(tokens, ["doc_name"], "word", lg_nominal=12)
+    return approx_distinct_per_group(tokens, ["doc_name"], "word", lg_nominal=14)
 
 
 APPROX_DISTINCT_WORDS_SQL = (

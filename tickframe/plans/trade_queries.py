@@ -243,12 +243,12 @@ SELECT symbol, bar_start FROM slots EXCEPT SELECT symbol, bar_start FROM filled
 def approx_deals_per_symbol_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct deals per symbol and trading date, from theta sketches.
 
-    The sketches are exact up to 16,384 deals per group and merge across
+    The sketches are exact up to 131,072 deals per group, within 2% beyond, and merge across
     tasks, so copies and replays are never gathered or de-duplicated whole.
     """
     ticks = trade_ticks(spark, tables_dir)
     return ticks.groupBy("symbol", F.to_date("ts").alias("day")).agg(
-        distinct_estimate(F.col("deal_id"), lg_nominal=14, is_string=False).alias("approx_deals")
+        distinct_estimate(F.col("deal_id"), lg_nominal=17, is_string=False).alias("approx_deals")
     )
 
 

@@ -2,7 +2,7 @@
 
 Jobs that cut lineage, append tables or keep streaming progress use the folder
 named by ``spark.checkpoint.dir``, which on a cluster is shared storage that
-outlives any executor. Nothing here falls back to a machine-local folder.
+outlives any executor. Only a session on one machine may leave it unset.
 """
 
 from __future__ import annotations
@@ -77,20 +77,20 @@ def store(df: DataFrame, name: str = "table") -> DataFrame:
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``path/batch_id=<n>/attempt=<id>``, leaving earlier attempts alone.
 
-    A batch run again after a failure reads the same input offsets and so
-    writes the same rows in a new attempt; :func:`read_batches` keeps one.
-    Nothing is ever deleted or overwritten.
+    Once all rows are written, the attempt is entered in the table
+    ``path-finished``. A batch run again after a failure writes the same rows in
+    a new attempt, and :func:`read_batches` reads one finished attempt. Nothing
+    is ever deleted or overwritten.
     """
+    root = path.rstrip("/")
     attempt = f"a{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
-    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
+    df.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/attempt={attempt}")
+    finished = df.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(attempt).alias("attempt"))
+    finished.coalesce(1).write.mode("append").parquet(f"{root}-finished")
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Rows written by :func:`write_batch`, one attempt (the first) per batch, with ``batch_id``.
-
-    The attempt list holds one row per micro-batch, a number bounded by the
-    run time of the stream, so it is broadcast.
-    """
+    """Rows written by :func:`write_batch`, one finished attempt (the first) per batch, with ``batch_id``."""
+    first = spark.read.parquet(f"{path.rstrip('/')}-finished").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     table = spark.read.parquet(path).withColumn("attempt", F.col("attempt").cast("string"))
-    first = table.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return table.join(F.broadcast(first), ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return table.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")

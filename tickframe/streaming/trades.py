@@ -8,15 +8,15 @@ the row, so results do not depend on how arrivals are cut into micro-batches.
 Bars are emitted once they can no longer change. The watermark is taken on
 each bar's deadline with a delay of width + lateness, which makes it the
 latest bar start seen so far; a bar is final once its deadline is at or below
-that. This assumes a trade's time never runs ahead of its arrival time, which
-holds for a collector that stamps rows as they come in. The watermark moves
-only when data arrives, so the last bars of a feed are emitted when a later
+that. A trade dated over a minute after its arrival would move the watermark past
+bars that are still open, so live bars leave it out and :func:`early_trades`
+lists it, to be merged in once its time has come. The watermark moves only when data arrives, so the last bars of a feed are emitted when a later
 arrival (for example the next day's first trade) is seen.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,6 +36,14 @@ def read_trade_stream(spark: SparkSession, landing: str, files_per_batch: int =
     )
 
 
+#: How far a trade's time may run ahead of its arrival: second 60 belongs to the next minute.
+AHEAD_MS = 60_000
+
+
+def _dated_ahead() -> Column:
+    return event_time(F.col("ts")) > F.timestamp_add("MILLISECOND", F.lit(AHEAD_MS), event_time(F.col("recv_ts")))
+
+
 def _deadline_ticks(stream: DataFrame, width_ms: int, lateness_ms: int, session) -> DataFrame:
     ticks = clean_trades(stream, keep_recv_ts=True)
     if session is not None:
@@ -47,7 +55,7 @@ def _deadline_ticks(stream: DataFrame, width_ms: int, lateness_ms: int, session)
 
 def _counted(stream: DataFrame, width_ms: int, lateness_ms: int, session) -> DataFrame:
     ticks = _deadline_ticks(stream, width_ms, lateness_ms, session)
-    watched = ticks.withWatermark("deadline", f"{width_ms + lateness_ms} milliseconds")
+    watched = ticks.filter(~_dated_ahead()).withWatermark("deadline", f"{width_ms + lateness_ms} milliseconds")
     # This test mentions the watermarked column, so it stays above the
     # watermark and late rows still move the watermark forward.
     return watched.filter(event_time(F.col("recv_ts")) < F.col("deadline"))
@@ -97,6 +105,15 @@ def late_trades(
     )
 
 
+def early_trades(stream: DataFrame) -> DataFrame:
+    """Valid trades dated over a minute after their arrival, which live bars leave out.
+
+    Stateless; returns ``symbol, ts, deal_id, price, recv_ts``.
+    """
+    ticks = clean_trades(stream, keep_recv_ts=True).filter(_dated_ahead())
+    return ticks.select("symbol", "ts", "deal_id", "price", "recv_ts")
+
+
 def start_append(
     bars: DataFrame, output: str, checkpoint: str, available_now: bool = True, name: str | None = None
 ) -> StreamingQuery:
