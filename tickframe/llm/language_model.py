@@ -111,6 +111,15 @@ class Automaton:
         return scores
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts as unsigned integers of the smallest size that holds them all."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+
+
+def _unpacked(packed: bytes, number: int) -> np.ndarray:
+    return np.frombuffer(packed, f"u{len(packed) // number}").astype(np.int64) if number else np.empty(0, np.int64)
+
+
 def _send(order: int, shards: int):
     edges = [np.uint64(i * (1 << 64) // shards) for i in range(1, shards)]
 
@@ -118,13 +127,13 @@ def _send(order: int, shards: int):
         block = Block(table["text"].to_pylist(), order)
         counts = block.training_counts(table["held_out"].to_numpy(zero_copy_only=False))
         cuts = [[0, *np.searchsorted(d, np.array(edges, np.uint64)), len(d)] for d in block.distinct]
-        part = lambda arrays, i: [a[c[i] : c[i + 1]].tobytes() for a, c in zip(arrays, cuts)]
+        part = lambda arrays, i: [a[c[i] : c[i + 1]] for a, c in zip(arrays, cuts)]
         return pa.table(
             {
                 "shard": pa.array(range(shards), pa.int64()),
                 "block": pa.array([key[0].as_py()] * shards, pa.int64()),
-                "grams": pa.array([part(block.distinct, i) for i in range(shards)], pa.list_(pa.binary())),
-                "counts": pa.array([part(counts, i) for i in range(shards)], pa.list_(pa.binary())),
+                "grams": pa.array([[p.tobytes() for p in part(block.distinct, i)] for i in range(shards)], pa.list_(pa.binary())),
+                "counts": pa.array([[_packed(p) for p in part(counts, i)] for i in range(shards)], pa.list_(pa.binary())),
             }
         )
 
@@ -139,16 +148,17 @@ def _add_up(key: tuple, table: pa.Table) -> pa.Table:
         own = [np.frombuffer(g[n], np.uint64) for g in grams]
         distinct, at = np.unique(np.concatenate(own), return_inverse=True)
         total = np.zeros(len(distinct), np.int64)
-        np.add.at(total, at, np.concatenate([np.frombuffer(c[n], np.int64) for c in counts]))
+        np.add.at(total, at, np.concatenate([_unpacked(c[n], len(g)) for c, g in zip(counts, own)]))
         for answer, part in zip(answers, np.split(total[at], np.cumsum([len(g) for g in own])[:-1])):
-            answer.append(part.tobytes())
+            answer.append((len(part), _packed(part)))
         totals.append(total)
     size = len(grams)
     return pa.table(
         {
             "shard": table["shard"],
             "block": table["block"],
-            "counts": pa.array(answers, pa.list_(pa.binary())),
+            "sizes": pa.array([[n for n, _ in a] for a in answers], pa.list_(pa.int64())),
+            "counts": pa.array([[c for _, c in a] for a in answers], pa.list_(pa.binary())),
             "tokens": pa.array([int(totals[0].sum())] * size, pa.int64()),
             "distinct": pa.array([int((totals[0] > 0).sum())] * size, pa.int64()),
         }
@@ -159,8 +169,8 @@ def _score(order: int, prior: float):
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("shard")
         block = Block(texts["text"].to_pylist(), order)
-        parts = answers["counts"].to_pylist()
-        counts = [np.concatenate([np.frombuffer(p[n], np.int64) for p in parts]) for n in range(order)]
+        parts = list(zip(answers["counts"].to_pylist(), answers["sizes"].to_pylist()))
+        counts = [np.concatenate([_unpacked(c[n], sizes[n]) for c, sizes in parts]) for n in range(order)]
         tokens, distinct = (int(np.sum(answers[c].to_numpy())) for c in ("tokens", "distinct"))
         end = int(counts[0][np.searchsorted(block.distinct[0], np.uint64(xxhash.xxh64_intdigest(END)))])
         scores = Automaton(block, counts, tokens, distinct, end, prior).walk()
@@ -208,7 +218,7 @@ def score(docs: DataFrame, held_out: Column, order: int = 2, prior: float = 500.
         _send(order, blocks), "shard bigint, block bigint, grams array<binary>, counts array<binary>"
     )
     answers = sent.groupBy("shard").applyInArrow(
-        _add_up, "shard bigint, block bigint, counts array<binary>, tokens bigint, distinct bigint"
+        _add_up, "shard bigint, block bigint, sizes array<bigint>, counts array<binary>, tokens bigint, distinct bigint"
     )
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (
