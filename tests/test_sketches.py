@@ -52,7 +52,7 @@ def test_distinct_words_exact_for_small_bulletins(spark, sf001):
 
 
 def test_clusters_match_union_find(spark, sf001):
-    from tickframe.operators.correlation import align_pairs, pair_correlation, pair_returns
+    from tickframe.operators.correlation import align_pairs, pair_correlation
     from tickframe.operators.bars import close_bars
     from tickframe.plans.trade_queries import correlation_clusters, trade_ticks
 
@@ -60,7 +60,7 @@ def test_clusters_match_union_find(spark, sf001):
     bars = close_bars(ticks, (10_000,))
     shifted = bars.select("symbol", "width_ms", F.lit(0).alias("shift"), "bar_start",
                           F.col("bar_start").alias("shifted_start"), "close")
-    links = pair_correlation(pair_returns(align_pairs(bars, shifted, (1000, 1800)))).filter(F.abs("corr") >= 0.5)
+    links = pair_correlation(align_pairs(bars, shifted, (1000, 1800))).filter(F.abs("corr") >= 0.5)
     parent = {r.symbol: r.symbol for r in ticks.select("symbol").distinct().collect()}
 
     def find(x):

@@ -7,11 +7,11 @@ consecutive *matched* bars of each pair, across gaps and nights, and their
 Pearson correlation measures how strongly one symbol's moves follow the other's.
 
 Plan shape: close bars are shuffled once by ``(width_ms, bar_start)`` for the
-pair join; the joined rows are shuffled once by pair and day for the return
-window, and partial correlation sums are combined per pair. Per join key there
-are at most (symbols) x (symbols x shifts) rows, and per window task at most
-one day of one pair series: bounds set by the instrument list and the bar
-width, not by the trade count or the span of the history.
+pair join; the joined rows are shuffled once by pair and day, where each day
+is reduced to one row of return moments, and these small rows are combined per
+pair. Per join key there are at most (symbols) x (symbols x shifts) rows, and
+per window at most one day of one pair series: bounds set by the instrument
+list and the bar width, not by the trade count or the span of the history.
 """
 
 from __future__ import annotations
@@ -75,12 +75,10 @@ def align_pairs(
     if session is not None:
         left = left.filter(session_condition(*session, time_col="bar_start"))
         right = right.filter(session_condition(*session, time_col="shifted_start"))
-    # Both sides are shuffled on (width, bar start) and each task hashes its
-    # share of the unshifted bars: a key holds at most one bar per symbol, so
-    # the hash tables stay small however skewed the trades are. This also
-    # keeps the planner from broadcasting the shifted side (one copy per
-    # shift), whose size it underestimates.
-    left = left.hint("shuffle_hash")
+    # A sort-merge join spills where a partition outgrows its memory, and keeps
+    # the planner from broadcasting the shifted side (one copy per shift),
+    # whose size it underestimates.
+    left = left.hint("merge")
     cond = (
         (left["width_ms"] == right["width_ms_2"])
         & (left["bar_start"] == right["shifted_start"])
@@ -147,13 +145,81 @@ def pair_returns(aligned: DataFrame) -> DataFrame:
     )
 
 
-def pearson(x: str, y: str) -> tuple[Column, Column, Column, Column]:
-    """Count, population covariance and variances of two columns, as aggregates."""
-    return (
-        F.count(F.lit(1)).alias("n_returns"),
-        F.covar_pop(x, y).alias("cov"),
-        F.var_pop(x).alias("var1"),
-        F.var_pop(y).alias("var2"),
+def _change(leg: str, price: str, before: str) -> Column:
+    """Simple return of one leg from ``before`` to ``price``, null if either leg's previous price was zero."""
+    now, then = F.col(f"{price}{leg}"), F.col(f"{before}{leg}")
+    return F.when((F.col(f"{before}1") != 0) & (F.col(f"{before}2") != 0), (now - then) / then)
+
+
+def day_moments(aligned: DataFrame) -> DataFrame:
+    """Moments of each pair's returns inside each day, with the day's first and last matched prices.
+
+    Returns ``PAIR_KEY, day, n, mean1, mean2, cov, var1, var2, open1, open2,
+    close1, close2``, one row per pair series and day. Days are independent of
+    each other, so a change to one day's bars replaces only that day's rows.
+    """
+    day_key = [*PAIR_KEY, "day"]
+    in_day = Window.partitionBy(*day_key).orderBy("bar_start")
+    steps = aligned.select(
+        *PAIR_KEY,
+        F.to_date("bar_start").alias("day"),
+        "bar_start",
+        "p1",
+        "p2",
+    ).select("*", F.lag("p1").over(in_day).alias("q1"), F.lag("p2").over(in_day).alias("q2"))
+    returns = steps.select("*", _change("1", "p", "q").alias("r1"), _change("2", "p", "q").alias("r2"))
+    return returns.groupBy(*day_key).agg(
+        F.count("r1").alias("n"),
+        F.avg("r1").alias("mean1"),
+        F.avg("r2").alias("mean2"),
+        F.covar_pop("r1", "r2").alias("cov"),
+        F.var_pop("r1").alias("var1"),
+        F.var_pop("r2").alias("var2"),
+        F.min_by("p1", "bar_start").alias("open1"),
+        F.min_by("p2", "bar_start").alias("open2"),
+        F.max_by("p1", "bar_start").alias("close1"),
+        F.max_by("p2", "bar_start").alias("close2"),
+    )
+
+
+def combine_days(days: DataFrame) -> DataFrame:
+    """Moments of whole pair series from :func:`day_moments`, with the returns from one day into the next.
+
+    Returns ``PAIR_KEY, n_returns, cov, var1, var2``. Sums are taken about the
+    series' first mean, so equal returns have a variance of exactly zero and
+    little precision is lost to subtraction.
+    """
+    by_day = Window.partitionBy(*PAIR_KEY).orderBy("day")
+    series = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    joined = (
+        days.select("*", *[F.lag(f"close{leg}").over(by_day).alias(f"before{leg}") for leg in "12"])
+        .select("*", *[_change(leg, "open", "before").alias(f"night{leg}") for leg in "12"])
+        .select("*", *[
+            F.first(F.coalesce(f"mean{leg}", f"night{leg}"), ignorenulls=True).over(series).alias(f"about{leg}")
+            for leg in "12"
+        ])
+    )
+    inside = [F.col(f"mean{leg}") - F.col(f"about{leg}") for leg in "12"]
+    night = [F.col(f"night{leg}") - F.col(f"about{leg}") for leg in "12"]
+
+    def total(in_day: Column, overnight: Column) -> Column:
+        return F.sum(F.coalesce(F.col("n") * in_day, F.lit(0.0)) + F.coalesce(overnight, F.lit(0.0)))
+
+    sums = joined.groupBy(*PAIR_KEY).agg(
+        (F.sum("n") + F.count("night1")).alias("n_returns"),
+        total(inside[0], night[0]).alias("s1"),
+        total(inside[1], night[1]).alias("s2"),
+        total(F.col("cov") + inside[0] * inside[1], night[0] * night[1]).alias("s12"),
+        total(F.col("var1") + inside[0] * inside[0], night[0] * night[0]).alias("s11"),
+        total(F.col("var2") + inside[1] * inside[1], night[1] * night[1]).alias("s22"),
+    )
+    n = F.col("n_returns")
+    return sums.filter(n > 0).select(
+        *PAIR_KEY,
+        "n_returns",
+        (F.col("s12") / n - F.col("s1") / n * F.col("s2") / n).alias("cov"),
+        (F.col("s11") / n - F.col("s1") / n * F.col("s1") / n).alias("var1"),
+        (F.col("s22") / n - F.col("s2") / n * F.col("s2") / n).alias("var2"),
     )
 
 
@@ -162,29 +228,35 @@ def _corr_expr() -> Column:
     return F.when(defined, F.col("cov") / (F.sqrt("var1") * F.sqrt("var2")))
 
 
-def pair_correlation(returns: DataFrame, keep_undefined: bool = False) -> DataFrame:
+def pair_correlation(aligned: DataFrame, keep_undefined: bool = False) -> DataFrame:
     """Pearson correlation of the two legs' returns per pair, width and signed shift.
 
+    ``aligned`` holds matched bars (:func:`align_pairs`). See :func:`correlation_of_moments`.
+    """
+    return correlation_of_moments(combine_days(day_moments(aligned)), keep_undefined)
+
+
+def correlation_of_moments(moments: DataFrame, keep_undefined: bool = False) -> DataFrame:
+    """Pearson correlation from return moments: ``sec1, sec2, width_ms, shift, corr, n_returns``.
+
     A correlation needs two returns and non-zero variance on both legs; other
     groups are dropped, or kept with a null ``corr`` when ``keep_undefined``.
     Flat instruments are ordinary, so the ratio is guarded rather than left to
-    raise. Returns ``sec1, sec2, width_ms, shift, corr, n_returns``.
+    raise.
     """
-    stats = returns.groupBy(*PAIR_KEY).agg(*pearson("r1", "r2"))
-    out = stats.select(*PAIR_KEY, _corr_expr().alias("corr"), "n_returns")
+    out = moments.select(*PAIR_KEY, _corr_expr().alias("corr"), "n_returns")
     return out if keep_undefined else out.filter(F.col("corr").isNotNull())
 
 
-def lead_lag_beta(returns: DataFrame) -> DataFrame:
-    """Least-squares slope of ``r1`` on ``r2`` beside their correlation.
+def lead_lag_beta(aligned: DataFrame) -> DataFrame:
+    """Least-squares slope of the first leg's returns on the second's, beside their correlation.
 
     ``beta = cov(r1, r2) / var(r2)`` needs two returns and a moving second leg;
     ``corr`` is null when the first leg is flat.
     Returns ``sec1, sec2, width_ms, shift, beta, corr``.
     """
-    stats = returns.groupBy(*PAIR_KEY).agg(*pearson("r1", "r2"))
     ok = (F.col("n_returns") >= 2) & (F.col("var2") > 0)
-    return stats.filter(ok).select(
+    return combine_days(day_moments(aligned)).filter(ok).select(
         *PAIR_KEY, (F.col("cov") / F.col("var2")).alias("beta"), _corr_expr().alias("corr")
     )
 

@@ -410,7 +410,7 @@ def lead_lag_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slope of one symbol's 10-second returns on another's lagged returns, with correlation."""
     bars = _bars_10s(spark, tables_dir)
     aligned = align_pairs(bars, shift_bars(bars, range(6)), (1000, 1800))
-    return lead_lag_beta_op(pair_returns_op(aligned))
+    return lead_lag_beta_op(aligned)
 
 
 LEAD_LAG_BETA_SQL = (
@@ -433,7 +433,7 @@ def correlation_clusters(spark: SparkSession, tables_dir: str, threshold: float
         "symbol", "width_ms", F.lit(0).alias("shift"), "bar_start",
         F.col("bar_start").alias("shifted_start"), "close",
     )
-    corr = pair_correlation(pair_returns_op(align_pairs(bars, shifted, (1000, 1800))))
+    corr = pair_correlation(align_pairs(bars, shifted, (1000, 1800)))
     links = corr.filter(F.abs("corr") >= threshold).select(F.col("sec1").alias("src"), F.col("sec2").alias("dst"))
     symbols = ticks.select(F.col("symbol").alias("id")).distinct()
     # Every round of the component search reads these; store them once.
