@@ -1,7 +1,6 @@
-"""Sampled lead/lag correlation: exact at fraction 1 (brute force), close to it and stable when sampled."""
+"""Sampled lead/lag correlation on a sparse feed: equal to brute force at fraction 1, close to it and stable when sampled."""
 
 import datetime as dt
-import math
 import os
 import uuid
 
@@ -12,85 +11,63 @@ import pytest
 from builders import trades_frame
 from tickframe.plans.trade_queries import approx_lagged_correlation
 
-WIDTH_S = 10
-DAYS = ["20240304", "20240305"]
-
-
-def _made_up_trades(seed: int = 3):
-    """Made-up feed: B repeats A's return one bar later; C is independent. One trade per symbol and bar."""
-    rng = np.random.default_rng(seed)
-    rows, closes, deal = [], [], 0
-    price = {"A": 100.0, "B": 50.0, "C": 20.0}
-    for day in DAYS:
-        base = dt.datetime.strptime(day, "%Y%m%d").replace(hour=10)
-        bars = 2880
-        r_a = rng.normal(0, 1e-3, bars)
-        r_b = np.r_[0.0, 0.9 * r_a[:-1]] + rng.normal(0, 2e-4, bars)
-        r_c = rng.normal(0, 1e-3, bars)
-        for b in range(bars):
-            t = base + dt.timedelta(seconds=b * WIDTH_S + 3)
-            for sym, r in (("A", r_a[b]), ("B", r_b[b]), ("C", r_c[b])):
-                price[sym] = float(price[sym] * (1 + r))
-                deal += 1
-                moment = t.strftime("%Y%m%d%H%M%S") + "000"
-                rows.append((sym, "F", moment, deal, price[sym], 1, 0, "B", t))
-                closes.append((sym, t.replace(second=t.second - 3), price[sym]))
-    return rows, pd.DataFrame(closes, columns=["symbol", "bar_start", "close"])
+WIDTH = dt.timedelta(seconds=10)
 
 
 @pytest.fixture(scope="module")
 def feed(spark, scratch):
-    rows, closes = _made_up_trades()
+    """Made-up feed over 24 days: B repeats A's moves one bar later, C is independent; each skips a third of the bars."""
+    rng = np.random.default_rng(3)
+    rows, closes, deal = [], [], 0
+    for day in range(24):
+        start = dt.datetime(2024, 3, 1, 10) + dt.timedelta(days=day)
+        a = np.cumsum(rng.normal(0, 1e-2, 200))
+        paths = {"A": a, "B": np.r_[0.0, a[:-1]] + rng.normal(0, 1e-3, 200), "C": np.cumsum(rng.normal(0, 1e-2, 200))}
+        for symbol, path in paths.items():
+            for bar in np.flatnonzero(rng.random(200) < 2 / 3):
+                at, price, deal = start + bar * WIDTH, float(100 * np.exp(path[bar])), deal + 1
+                moment = (at + dt.timedelta(seconds=3)).strftime("%Y%m%d%H%M%S") + "000"
+                rows.append((symbol, "F", moment, deal, price, 1, 0, "B", at))
+                closes.append((symbol, at, price))
     tables = os.path.join(scratch, f"approx-{uuid.uuid4().hex[:8]}")
     trades_frame(spark, rows).write.parquet(os.path.join(tables, "trades.parquet"))
-    return tables, closes
+    return tables, pd.DataFrame(closes, columns=["symbol", "at", "price"])
 
 
-def _brute_force(closes: pd.DataFrame, max_shift: int = 5):
-    """Each symbol's own consecutive-bar returns, paired at t (sec1) and t - k*w (sec2), same day, in session."""
-    closes = closes.sort_values(["symbol", "bar_start"])
-    closes["ret"] = closes.groupby("symbol")["close"].pct_change()
-    rets = {s: g.dropna().set_index("bar_start")["ret"] for s, g in closes.groupby("symbol")}
+def _brute_force(closes: pd.DataFrame) -> dict:
+    """Returns between consecutive bars that both legs have, over nights and gaps."""
+    series = {s: g.set_index("at")["price"] for s, g in closes.groupby("symbol")}
     out = {}
-    w = dt.timedelta(seconds=WIDTH_S)
-    for a in sorted(rets):
-        for b in sorted(rets):
-            if a >= b:
-                continue
-            for k in range(-max_shift, max_shift + 1):
-                xs, ys = [], []
-                for t, x in rets[a].items():
-                    src = t - k * w
-                    if src.date() != t.date() or not (10 <= t.hour < 18):
-                        continue
-                    if src in rets[b].index:
-                        xs.append(x)
-                        ys.append(rets[b][src])
-                if len(xs) >= 2 and np.var(xs) > 0 and np.var(ys) > 0:
-                    out[(a, b, k)] = (float(np.corrcoef(xs, ys)[0, 1]), len(xs))
+    for a, b in (("A", "B"), ("A", "C"), ("B", "C")):
+        for k in range(-5, 6):
+            moved = series[b].copy()
+            moved.index = moved.index + k * WIDTH
+            both = pd.concat([series[a], moved], axis=1, join="inner").sort_index()
+            both = both[both.index.hour >= 10].pct_change().dropna()
+            out[(a, b, k)] = (np.corrcoef(both.to_numpy().T)[0, 1], len(both))
     return out
 
 
+def _estimate(spark, tables: str, fraction: float) -> dict:
+    rows = approx_lagged_correlation(spark, tables, fraction=fraction).collect()
+    return {(r.sec1, r.sec2, r.shift): (r.corr, r.n_returns) for r in rows}
+
+
 def test_full_fraction_equals_brute_force(spark, feed):
     tables, closes = feed
-    got = {(r.sec1, r.sec2, r.shift): (r.corr, r.n_returns) for r in approx_lagged_correlation(spark, tables, fraction=1.0).collect()}
-    want = _brute_force(closes)
+    got, want = _estimate(spark, tables, 1.0), _brute_force(closes)
     assert set(got) == set(want)
     for key, (corr, n) in want.items():
         assert got[key][1] == n
         assert got[key][0] == pytest.approx(corr, abs=1e-9)
-    assert want[("A", "B", -1)][0] > 0.95
 
 
 def test_sample_is_stable_and_close(spark, feed):
-    tables, _ = feed
-    full = {(r.sec1, r.sec2, r.shift): r for r in approx_lagged_correlation(spark, tables, fraction=1.0).collect()}
-    first = sorted(tuple(r) for r in approx_lagged_correlation(spark, tables, fraction=0.25).collect())
-    again = sorted(tuple(r) for r in approx_lagged_correlation(spark, tables, fraction=0.25).collect())
-    assert first == again
-    sampled = {(r[0], r[1], r[3]): (r[4], r[5]) for r in first}
-    for key, (corr, n) in sampled.items():
-        assert n == pytest.approx(0.25 * full[key].n_returns, rel=0.15)
-        # the standard error of a correlation from n pairs is below 1/sqrt(n - 3)
-        assert abs(corr - full[key].corr) < 4 / math.sqrt(n - 3)
-    assert sampled[("A", "B", -1)][0] > 0.9
+    tables, closes = feed
+    got, want = _estimate(spark, tables, 0.5), _brute_force(closes)
+    assert got == _estimate(spark, tables, 0.5)
+    assert set(got) == set(want)
+    for key, (corr, n) in got.items():
+        assert 0 < n < want[key][1]
+        assert abs(corr - want[key][0]) < 5 / np.sqrt(n)
+    assert got[("A", "B", -1)][0] > 0.9

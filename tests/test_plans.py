@@ -29,7 +29,9 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 def test_date_range_reaches_the_scan(spark, sf001):
     plan = _plan(trade_queries.session_ticks(spark, sf001))
-    assert "PushedFilters: [IsNotNull(moment), GreaterThanOrEqual(moment,20260308), LessThan(moment,20260314)]" in plan
+    pushed = plan[plan.index("PushedFilters: [") :].splitlines()[0]
+    for part in ("IsNotNull(moment)", "GreaterThanOrEqual(moment,20260308)", "LessThan(moment,20260314)", "IsNotNull(id_"):
+        assert part in pushed
 
 
 def test_parse_is_not_repeated(spark, sf001):

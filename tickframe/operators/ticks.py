@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions import bar_start, hhmm_to_ms, ms_of_day, parse_moment, truncate_to_ms
-from tickframe.sources.trades import TRADE_COLUMNS
+from tickframe.sources.trades import TRADE_COLUMNS, moment_prefilter
 
 TICK_COLUMNS = ["symbol", "ts", "deal_id", "price"]
 
@@ -49,22 +49,23 @@ def parse_once(df: DataFrame, columns: list[Column]) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*columns))))
 
 
-def clean_trades(raw: DataFrame, keep_recv_ts: bool = True) -> DataFrame:
+def clean_trades(raw: DataFrame, keep_recv_ts: bool = True, date_from=None, date_to=None) -> DataFrame:
     """Usable trade rows as ticks, repeated rows kept.
 
-    The symbol is kept exactly as stored: case and spaces are part of it.
+    The symbol is kept exactly as stored: case and spaces are part of it. Only
+    the time goes through the one-row generator, so filters on the other columns
+    run before it and reach the scan, as does a range of dates given here.
     """
-    cols = [
-        F.col("symbol"),
-        parse_moment(F.col("moment")).alias("ts"),
+    rough = moment_prefilter(_as_date(date_from), _as_date(date_to))
+    ticks = (raw if rough is None else raw.filter(rough)).select(
+        "symbol",
+        F.inline(F.array(F.struct(parse_moment(F.col("moment")).alias("ts")))),
         F.col("id_deal").alias("deal_id"),
         F.col("price_deal").alias("price"),
-    ]
-    if keep_recv_ts:
-        cols.append(F.col("recv_ts"))
-    return parse_once(raw, cols).filter(
-        F.col("ts").isNotNull() & F.col("deal_id").isNotNull() & F.col("price").isNotNull()
+        *(["recv_ts"] if keep_recv_ts else []),
     )
+    usable = ticks.filter(F.col("ts").isNotNull() & F.col("deal_id").isNotNull() & F.col("price").isNotNull())
+    return filter_dates(usable, date_from, date_to)
 
 
 def quarantine_trades(raw: DataFrame) -> DataFrame:

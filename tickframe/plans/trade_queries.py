@@ -49,6 +49,7 @@ from tickframe.operators.ticks import (
 )
 from tickframe.plans import sql
 from tickframe.plans.pipelines import correlation_ranking, lagged_correlation
+from tickframe.sources.sinks import write_report, write_ticks
 from tickframe.sources.trades import moment_prefilter, read_trades
 from tickframe.storage import cut_lineage
 
@@ -85,6 +86,12 @@ TRADE_QUARANTINE_SQL = (
 )
 
 
+def run_trade_ingest(spark: SparkSession, trades_path: str, ticks_path: str, quarantine_path: str) -> None:
+    """Write a trade feed's usable rows as typed ticks, and the others with a reason to a quarantine."""
+    raw = read_trades(spark, trades_path)
+    write_ticks(clean_trades(raw), quarantine_trades(raw), ticks_path, quarantine_path)
+
+
 def trade_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each deal once, from its earliest delivery."""
     return dedupe_trades(trades_table(spark, tables_dir))
@@ -353,6 +360,14 @@ def trade_lagged_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 TRADE_LAGGED_CORRELATION_SQL = sql.report_sql(PAIR_CORRELATION_SIGNED_SQL)
 
 
+def run_trade_correlation_job(
+    spark: SparkSession, trades_path: str, text_path: str, parquet_path: str, date_from=None, date_to=None, **params
+) -> DataFrame:
+    """Write the sorted lead/lag report of a trade feed as one text file and one Parquet file."""
+    ticks = clean_trades(read_trades(spark, trades_path), keep_recv_ts=False, date_from=date_from, date_to=date_to)
+    return write_report(lagged_correlation(ticks, **params), text_path, parquet_path, report_order())
+
+
 def correlation_report_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The correlation report with its 1-based position in published order."""
     report = trade_lagged_correlation(spark, tables_dir)
@@ -457,37 +472,20 @@ SELECT symbol, min(other) AS cluster FROM reach GROUP BY symbol
 
 
 def approx_lagged_correlation(
-    spark: SparkSession, tables_dir: str, fraction: float = 0.25, width_ms: int = 10_000, max_shift: int = 5
+    spark: SparkSession, tables_dir: str, fraction: float = 0.25, width_s: int = 10, max_shift: int = 5
 ) -> DataFrame:
-    """Lead/lag correlations estimated on a deterministic sample of bar starts.
+    """Lead/lag correlations estimated from a sample of whole trading days.
 
-    Each symbol's returns are taken between its own consecutive bars, then only
-    a hashed ``fraction`` of bar starts enters the pair join. Join and window
-    work shrink by that fraction, which bounds cost when the symbol list is
-    very wide; results estimate the exact report, and the sample is the same
-    on every run. Returns ``sec1, sec2, width_ms, shift, corr, n_returns``.
+    Only the bars of a hashed ``fraction`` of days are paired, which bounds the
+    cost when the symbol list is very wide. Returns are taken between matched
+    bars as in the exact report, to which the estimate is equal at fraction 1.
+    The sample is the same on every run, and may be empty over a few days.
+    Returns ``sec1, sec2, width_ms, shift, corr, n_returns``.
     """
-    from pyspark.sql import Window
-
-    bars = close_bars_op(trade_ticks(spark, tables_dir), (width_ms,))
-    w = Window.partitionBy("symbol", "width_ms").orderBy("bar_start")
-    prev = F.lag("close").over(w)
-    rets = bars.select(
-        "symbol", "width_ms", "bar_start", F.when(prev != 0, (F.col("close") - prev) / prev).alias("close")
-    ).filter(F.col("close").isNotNull())
-    keep = (F.abs(F.xxhash64("bar_start")) % 10_000) < int(fraction * 10_000)
-    left = rets.filter(keep)
-    shifted = shift_bars(rets, range(max_shift + 1)).filter(
-        (F.abs(F.xxhash64("shifted_start")) % 10_000) < int(fraction * 10_000)
-    )
-    aligned = align_pairs(left, shifted, (1000, 1800))
-    stats = aligned.groupBy("sec1", "sec2", "width_ms", "shift").agg(
-        F.count(F.lit(1)).alias("n_returns"), F.covar_pop("p1", "p2").alias("cov"),
-        F.var_pop("p1").alias("var1"), F.var_pop("p2").alias("var2"),
-    )
-    ok = (F.col("n_returns") >= 2) & (F.col("var1") > 0) & (F.col("var2") > 0)
-    return stats.filter(ok).select(
-        "sec1", "sec2", "width_ms", "shift",
-        (F.col("cov") / (F.sqrt("var1") * F.sqrt("var2"))).alias("corr"), "n_returns",
+    sampled = F.pmod(F.xxhash64(F.to_date("ts")), F.lit(10_000)) < int(fraction * 10_000)
+    return lagged_correlation(
+        trade_ticks(spark, tables_dir).filter(sampled),
+        widths_s=(width_s,),
+        shifts=range(max_shift + 1),
+        report=False,
     )
-

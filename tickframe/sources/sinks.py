@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.storage import require_new, store
+
 
 def write_candle_lines(lines: DataFrame, path: str, folders: Sequence[str] = ("symbol",)) -> None:
     """Write candle text lines, one folder per value of ``folders``, lines in time order.
@@ -62,3 +64,19 @@ def write_report_parquet(
     """Write a report as Parquet: one file in ``order``, or one file per task."""
     out = _single_sorted(report, order) if single_file else report
     out.write.mode("errorifexists").parquet(path)
+
+
+def write_report(report: DataFrame, text_path: str, parquet_path: str, order: Sequence[Column | str]) -> DataFrame:
+    """Write a report in ``order`` as one text file and one Parquet file, computing it once; returns the stored report."""
+    require_new(report.sparkSession, text_path, parquet_path)
+    stored = store(report, "report")
+    write_report_text(stored, text_path, order)
+    write_report_parquet(stored, parquet_path, order)
+    return stored
+
+
+def write_ticks(ticks: DataFrame, rejected: DataFrame, ticks_path: str, quarantine_path: str) -> None:
+    """Write usable rows as a table of typed ticks and the others, with their reason, as a quarantine table."""
+    require_new(ticks.sparkSession, ticks_path, quarantine_path)
+    ticks.write.mode("errorifexists").parquet(ticks_path)
+    rejected.write.mode("errorifexists").parquet(quarantine_path)

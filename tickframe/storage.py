@@ -74,6 +74,14 @@ def store(df: DataFrame, name: str = "table") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def require_new(spark: SparkSession, *paths: str) -> None:
+    """Raise ``FileExistsError`` if one of the output paths exists, before any work is done for them."""
+    for path in paths:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
+            raise FileExistsError(path)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``path/batch_id=<n>/attempt=<id>``, leaving earlier attempts alone.
 

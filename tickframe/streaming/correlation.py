@@ -3,9 +3,9 @@
 Each micro-batch folds its trades into per-bar partial closes (the bar's
 latest ``(ts, deal_id, price)`` seen so far), stored per batch. The current
 close of a bar is the greatest partial over all batches, so a late trade
-simply adds a later partial. After each batch the correlations are recomputed
-from the bars, whose number is set by instruments and the time span, not by
-trade volume.
+simply adds a later partial. After each batch, the return moments of the days
+that it touched are computed anew from their bars; all other days keep theirs.
+The correlations follow from one row per pair and day.
 """
 
 from __future__ import annotations
@@ -15,8 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.functions import bar_start, tick_order_key
+from tickframe.operators.correlation import (
+    PAIR_KEY,
+    align_pairs,
+    combine_days,
+    correlation_of_moments,
+    day_moments,
+    shift_bars,
+)
 from tickframe.operators.ticks import clean_trades
-from tickframe.plans.pipelines import correlation_from_bars
 from tickframe.storage import read_batches, write_batch
 
 
@@ -41,37 +48,49 @@ def current_bars(spark: SparkSession, bars_path: str, width_ms: int) -> DataFram
     )
 
 
+def bars_of_touched_days(spark: SparkSession, bars_path: str, batch_id: int, width_ms: int) -> DataFrame:
+    """Current close bars of every day for which the batch brought trades."""
+    touched = read_batches(spark, bars_path).filter(F.col("batch_id") == batch_id)
+    days = touched.select(F.to_date("bar_start").alias("day")).distinct()
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    bars = current_bars(spark, bars_path, width_ms)
+    # The range reaches the scan of the stored bars; the join picks the days inside it.
+    if first is not None:
+        bars = bars.filter((F.col("bar_start") >= F.lit(first)) & (F.col("bar_start") < F.date_add(F.lit(last), 1)))
+    return bars.join(days, F.to_date("bar_start") == F.col("day"), "left_semi")
+
+
 def start_live_correlation(
     stream: DataFrame,
     bars_path: str,
-    corr_path: str,
+    days_path: str,
     checkpoint: str,
     width_ms: int = 10_000,
     shifts=(0, 1, 2, 3, 4, 5),
     session: tuple[int, int] = (1000, 1800),
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Fold arriving trades into bars and rewrite the correlations after every batch.
+    """Fold arriving trades into bars and renew the return moments of the days they belong to.
 
-    Writes ``bars_path/batch_id=<n>`` and ``corr_path/batch_id=<n>``; a replayed
+    Writes ``bars_path/batch_id=<n>`` and ``days_path/batch_id=<n>``; a replayed
     batch adds an attempt with the same rows, and readers keep one.
-    :func:`latest_correlation` reads the newest batch.
+    :func:`latest_correlation` gives the correlations.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         write_batch(partial_closes(batch, width_ms), bars_path, batch_id)
-        bars = current_bars(spark, bars_path, width_ms)
-        corr = correlation_from_bars(bars, session, shifts).select("sec1", "sec2", "shift", "corr")
-        write_batch(corr, corr_path, batch_id)
+        bars = bars_of_touched_days(batch.sparkSession, bars_path, batch_id, width_ms)
+        write_batch(day_moments(align_pairs(bars, shift_bars(bars, shifts), session)), days_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def latest_correlation(spark: SparkSession, corr_path: str) -> DataFrame:
-    """The correlations written after the newest batch: ``sec1, sec2, shift, corr``."""
-    table = read_batches(spark, corr_path)
-    newest = table.agg(F.max("batch_id")).scalar()
-    return table.filter(F.col("batch_id") == newest).select("sec1", "sec2", "shift", "corr")
+def latest_correlation(spark: SparkSession, days_path: str) -> DataFrame:
+    """The correlations over all trades so far, from each day's newest moments: ``sec1, sec2, shift, corr``."""
+    table = read_batches(spark, days_path)
+    moments = F.struct(*[c for c in table.columns if c not in {*PAIR_KEY, "day", "batch_id"}])
+    newest = table.groupBy(*PAIR_KEY, "day").agg(F.max_by(moments, "batch_id").alias("moments"))
+    days = newest.select(*PAIR_KEY, "day", "moments.*")
+    return correlation_of_moments(combine_days(days)).select("sec1", "sec2", "shift", "corr")
