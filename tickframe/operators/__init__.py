@@ -9,7 +9,6 @@ from tickframe.operators.candles import (
     intraday_ohlc,
     multi_width_ohlc,
     ohlc,
-    rollup_candles,
 )
 from tickframe.operators.correlation import (
     align_pairs,
@@ -89,7 +88,6 @@ __all__ = [
     "quarantine_trades",
     "rank_by_strength",
     "recompute_candles",
-    "rollup_candles",
     "same_bar_pairs",
     "shift_bars",
     "signed_shifts",

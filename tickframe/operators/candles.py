@@ -83,22 +83,6 @@ def _merge_candles() -> list[Column]:
     ]
 
 
-def rollup_candles(candles: DataFrame, width_ms: int) -> DataFrame:
-    """Merge finer candles into bars of ``width_ms``: first open, last close, extreme high and low.
-
-    Works when the finer width divides ``width_ms``; both count from midnight,
-    so each finer bar lies in exactly one coarser bar and the result equals the
-    candle computed from the ticks directly.
-    """
-    return (
-        candles.withColumn("fine_start", F.col("bar_start"))
-        .withColumn("bar_start", bar_start(F.col("bar_start"), width_ms))
-        .groupBy("symbol", "bar_start")
-        .agg(*_merge_candles())
-        .select("symbol", F.lit(int(width_ms)).cast("bigint").alias("width_ms"), "bar_start", *CANDLE_COLUMNS)
-    )
-
-
 def candle_ladder(ticks: DataFrame, widths_ms: Sequence[int] = (60_000, 300_000, 3_600_000)) -> DataFrame:
     """Candles at several nested widths, each level merged from the one below.
 
