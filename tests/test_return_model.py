@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from builders import ticks_frame
 from tickframe.operators.return_model import (
@@ -13,6 +14,7 @@ from tickframe.operators.return_model import (
     fit_lead_lag,
     score_lead_lag,
     session_bars,
+    strongest_leader,
 )
 from tickframe.plans.model_queries import lead_lag_model, split_days
 
@@ -74,7 +76,8 @@ def test_planted_lead_is_found_and_predicts_held_out_days(planted):
     assert f.features == 6 and f.train_rows == 4 * 2880 and f.test_rows == 2880
 
 
-def test_fit_matches_dense_ridge(spark, planted):
+@pytest.mark.parametrize("block", [1024, 3])
+def test_fit_matches_dense_ridge(spark, planted, block):
     ticks, rets = planted
     ridge, lags, symbols = 0.01, 2, ["F", "L", "N"]
     train_days = DAYS[:3]
@@ -82,7 +85,7 @@ def test_fit_matches_dense_ridge(spark, planted):
     assert per_day == 2880
     entries = design_entries(bar_returns(ticks, WIDTH), WIDTH, lags)
     train = entries.filter("to_date(t) < date'2024-01-05'")
-    fit = fit_lead_lag(spark, train, symbols, lags, per_day * len(train_days), ridge)
+    fit = fit_lead_lag(spark, train, symbols, lags, per_day * len(train_days), ridge, block)
     got = {(r.target, r.symbol, r.lag): r.beta for r in fit.coefficients.collect()}
     icpt = {r.target: r.intercept for r in fit.intercepts.collect()}
 
@@ -127,3 +130,42 @@ def test_symbols_without_returns_get_a_row(spark):
     report = {r.symbol: r for r in lead_lag_model(ticks_frame(spark, rows)).collect()}
     assert set(report) == {"P", "Q"}
     assert report["Q"].zero_rmse == 0.0 and report["Q"].test_r2 is None
+
+
+def test_more_than_a_thousand_symbols(spark):
+    # Made-up returns: each odd symbol repeats half of its left neighbour's last return.
+    rng = np.random.default_rng(3)
+    symbols = [f"S{i:04d}" for i in range(1100)]
+    start, rows = dt.datetime(2024, 1, 2, 11), []
+    for i in range(0, len(symbols), 2):
+        for b in rng.choice(300, 12, replace=False) * 2:
+            ret = float(rng.choice([-1, 1])) * 1e-3
+            rows.append((symbols[i], start + dt.timedelta(seconds=10 * int(b)), ret))
+            rows.append((symbols[i + 1], start + dt.timedelta(seconds=10 * int(b) + 10), ret / 2))
+    returns = spark.createDataFrame(rows, "symbol string, bar_start timestamp_ntz, ret double")
+    lags, n, ridge = 3, 20_000, 0.01
+    fit = fit_lead_lag(spark, design_entries(returns, WIDTH, lags), symbols, lags, n, ridge)
+    assert fit.intercepts.count() == len(symbols)
+    best = {r.symbol: r for r in strongest_leader(fit.coefficients).collect()}
+    for i in range(1, len(symbols), 2):
+        assert (best[symbols[i]].top_leader, best[symbols[i]].top_lag) == (symbols[i - 1], 1)
+
+    # Dense design over the bars that hold a return; all other rows are zero.
+    x, y = np.zeros((610, len(symbols) * lags)), np.zeros((610, len(symbols)))
+    for symbol, at, ret in rows:
+        bar, place = int((at - start).total_seconds()) // 10, int(symbol[1:])
+        y[bar, place] = ret
+        for k in range(1, lags + 1):
+            x[bar + k, place * lags + k - 1] = ret
+    mean = x.sum(0) / n
+    cov = x.T @ x / n - np.outer(mean, mean)
+    cov += ridge * np.mean(np.diag(cov)) * np.eye(len(cov))
+    for target in (1, 700):
+        keep = np.flatnonzero(np.arange(len(cov)) // lags != target)
+        cxy = x.T @ y[:, target] / n - mean * y[:, target].sum() / n
+        beta = np.zeros(len(cov))
+        beta[keep] = np.linalg.solve(cov[np.ix_(keep, keep)], cxy[keep])
+        got = np.zeros(len(cov))
+        for r in fit.coefficients.filter(F.col("target") == symbols[target]).collect():
+            got[int(r.symbol[1:]) * lags + r.lag - 1] = r.beta
+        np.testing.assert_allclose(got, beta, rtol=1e-6, atol=1e-9)

@@ -36,17 +36,22 @@ def _closes_at(ticks: DataFrame, width_ms: int) -> DataFrame:
 def close_bars(ticks: DataFrame, widths_ms: Sequence[int]) -> DataFrame:
     """Close of every symbol and bar: ``symbol, width_ms, bar_start, close``.
 
-    The close is the price of the bar's greatest ``(ts, deal_id)``. Every tick
-    is fanned out to each width inside the scan stage, and one partial
-    aggregation per task reduces it to one row per bar before the single
-    shuffle, so trades are read once whatever the number of widths.
+    The close is the price of the bar's greatest ``(ts, deal_id)``. Trades are
+    read once and reduced to bars of the finest width; these are then rolled up
+    to all others in one shuffle. Only where the finest width doesn't divide the
+    others, every tick is fanned out to each width instead.
     """
     widths = clean_widths(widths_ms)
+    finest = widths[0]
     if len(widths) == 1:
-        return _closes_at(ticks, widths[0])
+        return _closes_at(ticks, finest)
+    if any(w % finest for w in widths):
+        rows, last = expand_widths(ticks, widths), tick_order_key(F.col("ts"), F.col("deal_id"), F.col("price"))
+    else:
+        fine = _closes_at(ticks, finest).select("symbol", F.col("bar_start").alias("ts"), F.col("close").alias("price"))
+        rows, last = expand_widths(fine, widths), F.col("ts")
     return (
-        expand_widths(ticks, widths)
-        .withColumn("bar_start", bar_start(F.col("ts"), F.col("width_ms")))
+        rows.withColumn("bar_start", bar_start(F.col("ts"), F.col("width_ms")))
         .groupBy("symbol", "width_ms", "bar_start")
-        .agg(F.max_by(F.col("price"), tick_order_key(F.col("ts"), F.col("deal_id"), F.col("price"))).alias("close"))
+        .agg(F.max_by("price", last).alias("close"))
     )

@@ -21,28 +21,28 @@ All heavy work is Spark's:
   trades;
 * held-out rows are scored with joins on the sparse entries only.
 
-The driver receives the reduced sums, whose size is bounded by the square of
-the feature count (symbols times lags, checked before collecting), and
-solves the small linear systems: one inverse for all symbols, then a rank-K
-correction per target that removes the target's own lags.
+The reduced sums form one symmetric system for all symbols. It is inverted in
+square blocks spread over the cluster, one block of features per step, so no
+machine holds it whole and any number of symbols can be fitted. A rank-K
+correction per target then removes the target's own lags.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.operators.bars import close_bars
 from tickframe.operators.ticks import filter_session, session_condition
 from tickframe.functions import hhmm_to_ms
-
-# Feature counts above this would make the collected sums too large for the driver.
-MAX_FEATURES = 3000
+from tickframe.storage import store
 
 COEFFICIENT_SCHEMA = T.StructType(
     [
@@ -106,22 +106,18 @@ def gram_sums(entries: DataFrame) -> DataFrame:
     """Cross sums of the sparse design: ``sym_a, lag_a, sym_b, lag_b, s`` for every feature ``a``.
 
     ``b`` ranges over features and targets. Rows ``sym_a = '', lag_a = 0``
-    carry the plain sums and, for targets, the sums of squares.
+    carry the plain sums.
     """
     a = entries.filter(F.col("lag") > 0).select(
         "t", F.col("symbol").alias("sym_a"), F.col("lag").alias("lag_a"), F.col("value").alias("va")
     )
     b = entries.select("t", F.col("symbol").alias("sym_b"), F.col("lag").alias("lag_b"), F.col("value").alias("vb"))
     cross = a.join(b, "t").groupBy("sym_a", "lag_a", "sym_b", "lag_b").agg(F.sum(F.col("va") * F.col("vb")).alias("s"))
-    plain = entries.groupBy("symbol", "lag").agg(F.sum("value").alias("s"), F.sum(F.col("value") ** 2).alias("q"))
+    plain = entries.groupBy("symbol", "lag").agg(F.sum("value").alias("s"))
     first = plain.select(
         F.lit("").alias("sym_a"), F.lit(0).alias("lag_a"), F.col("symbol").alias("sym_b"), F.col("lag").alias("lag_b"), "s"
     )
-    squares = plain.filter(F.col("lag") == 0).select(
-        F.lit("").alias("sym_a"), F.lit(-1).alias("lag_a"), F.col("symbol").alias("sym_b"), F.col("lag").alias("lag_b"),
-        F.col("q").alias("s"),
-    )
-    return cross.unionByName(first).unionByName(squares)
+    return cross.unionByName(first)
 
 
 @dataclass
@@ -132,76 +128,174 @@ class LeadLagFit:
     intercepts: DataFrame
 
 
-def _solve(sums: list, symbols: list[str], lags: int, n_rows: int, ridge: float):
-    index = {(s, k): i for i, (s, k) in enumerate((s, k) for s in symbols for k in range(1, lags + 1))}
-    target = {s: j for j, s in enumerate(symbols)}
-    nf, ns = len(index), len(symbols)
-    sum_x, sum_y = np.zeros(nf), np.zeros(ns)
-    xx, xy = np.zeros((nf, nf)), np.zeros((nf, ns))
-    for sym_a, lag_a, sym_b, lag_b, s in sums:
-        if lag_a == 0:
-            if lag_b == 0:
-                sum_y[target[sym_b]] = s
-            else:
-                sum_x[index[(sym_b, lag_b)]] = s
-        elif lag_a > 0:
-            if lag_b == 0:
-                xy[index[(sym_a, lag_a)], target[sym_b]] = s
-            else:
-                xx[index[(sym_a, lag_a)], index[(sym_b, lag_b)]] = s
-    n = float(n_rows)
-    mean_x, mean_y = sum_x / n, sum_y / n
-    cov = xx / n - np.outer(mean_x, mean_x)
-    cxy = xy / n - np.outer(mean_x, mean_y)
-    scale = float(np.mean(np.diag(cov))) if nf else 0.0
-    system = cov + (ridge * scale if scale > 0 else ridge) * np.eye(nf) + 1e-300 * np.eye(nf)
-    inv = np.linalg.pinv(system, hermitian=True)
-    # Target s may not use its own lags: zero them in the right-hand side, then
-    # remove their rows and columns from the inverse (a rank-K correction of
-    # the shared inverse, exact for the reduced system).
-    betas = np.zeros((nf, ns))
-    for s, j in target.items():
-        own = [index[(s, k)] for k in range(1, lags + 1)]
-        rhs = cxy[:, j].copy()
-        rhs[own] = 0.0
-        u = inv @ rhs
-        corr = inv[:, own] @ np.linalg.lstsq(inv[np.ix_(own, own)], u[own], rcond=None)[0]
-        beta = u - corr
+BLOCK_SCHEMA = "i int, j int, cells binary"
+
+
+def _matrix(cells: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(cells, np.float64).reshape(size, -1)
+
+
+def _fill(size: int, diagonal: float) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Dense block from its sparse cells. The diagonal gets the ridge, except for the intercept, which is not shrunk."""
+
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        i, j = (k.as_py() for k in key)
+        block = np.zeros((size, size))
+        np.add.at(block, (table["row"].to_numpy() % size, table["col"].to_numpy() % size), table["s"].to_numpy())
+        if i == j:
+            block[np.diag_indices(size)] += diagonal
+            if i == 0:
+                block[0, 0] -= diagonal
+        return pa.table({"i": pa.array([i], pa.int32()), "j": pa.array([j], pa.int32()), "cells": [block.tobytes()]})
+
+    return run
+
+
+def _eliminate(size: int, step: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """One step of block Gauss-Jordan elimination for the block ``(i, j)``, from the blocks it depends on."""
+
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        i, j = (k.as_py() for k in key)
+        part = {role: _matrix(cells, size) for role, cells in zip(table["role"].to_pylist(), table["cells"].to_pylist())}
+        inverse = np.linalg.inv(part["pivot"])
+        if i == step:
+            block = inverse if j == step else inverse @ part["own"]
+        elif j == step:
+            block = -part["own"] @ inverse
+        else:
+            block = part["own"] - part["left"] @ (inverse @ part["above"])
+        return pa.table({"i": pa.array([i], pa.int32()), "j": pa.array([j], pa.int32()), "cells": [block.tobytes()]})
+
+    return run
+
+
+def _invert(blocks: DataFrame, size: int, rows: int, columns: int) -> DataFrame:
+    """Invert the first ``rows`` columns of blocks and multiply the inverse with the other columns.
+
+    The square part must be positive definite, so blocks can be eliminated in
+    order. Each step is stored, as the next one reads it several times.
+    """
+    every_row, every_column = F.sequence(F.lit(0), F.lit(rows - 1)), F.sequence(F.lit(0), F.lit(columns - 1))
+    for step in range(rows):
+        in_row, in_column = F.col("i") == step, F.col("j") == step
+
+        def sent(role: str, to_rows: Column, to_columns: Column) -> DataFrame:
+            to = blocks.select(F.explode(to_rows).alias("to_i"), "i", "j", "cells", to_columns.alias("to_columns"))
+            return to.select("to_i", F.explode("to_columns").alias("to_j"), F.lit(role).alias("role"), "cells", "i", "j")
+
+        own = sent("own", F.array("i"), F.array("j"))
+        pivot = sent("pivot", every_row, every_column).filter(in_row & in_column)
+        left = sent("left", F.array("i"), every_column).filter(in_column & ~in_row & (F.col("to_j") != step))
+        above = sent("above", every_row, F.array("j")).filter(in_row & ~in_column & (F.col("to_i") != step))
+        needed = own.unionByName(pivot).unionByName(left).unionByName(above).drop("i", "j")
+        blocks = store(needed.groupBy("to_i", "to_j").applyInArrow(_eliminate(size, step), BLOCK_SCHEMA), "elimination")
+    return blocks
+
+
+def _columns(size: int) -> Callable:
+    """Every column of a block as a row of its own."""
+
+    def run(batches):
+        for batch in batches:
+            for i, j, cells in zip(*(c.to_pylist() for c in batch.columns)):
+                block = _matrix(cells, size)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.full(size, i, np.int32)),
+                        pa.array(np.arange(j * size, (j + 1) * size, dtype=np.int64)),
+                        pa.array([c.tobytes() for c in np.ascontiguousarray(block.T)], pa.binary()),
+                    ],
+                    ["i", "col", "cells"],
+                )
+
+    return run
+
+
+def _coefficients(lags: int, first_target: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """A target's coefficients from its solution and the inverse's columns of its own lags, which become zero."""
+
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        target = key[0].as_py()
+        table = table.sort_by([("col", "ascending"), ("i", "ascending")])
+        values = np.frombuffer(b"".join(table["cells"].to_pylist()), np.float64).reshape(lags + 1, -1)
+        own = np.arange(1 + target * lags, 1 + (target + 1) * lags)
+        inverse, free = values[:lags].T, values[lags]
+        beta = free - inverse @ np.linalg.solve(inverse[own], free[own])
         beta[own] = 0.0
-        betas[:, j] = beta
-    intercepts = mean_y - mean_x @ betas
-    features = [k for k in index]
-    return features, betas, intercepts
+        at = np.flatnonzero(beta[:first_target])
+        at = at if len(at) and at[0] == 0 else np.concatenate(([0], at))
+        return pa.table({"target": np.full(len(at), target, np.int32), "feature": at.astype(np.int32), "beta": beta[at]})
+
+    return run
 
 
 def fit_lead_lag(
-    spark: SparkSession, train_entries: DataFrame, symbols: list[str], lags: int, n_rows: int, ridge: float = 0.01
+    spark: SparkSession,
+    train_entries: DataFrame,
+    symbols: list[str],
+    lags: int,
+    n_rows: int,
+    ridge: float = 0.01,
+    block: int = 1024,
 ) -> LeadLagFit:
     """Ridge fit of every symbol's return on the others' lagged returns, from sparse training entries.
 
     ``n_rows`` is the number of design rows (session bars of the training
-    days), most of them all zero and so absent from the entries.
+    days), most of them all zero and so absent from the entries. ``ridge`` is
+    positive, in units of the features' mean variance. ``block`` features a
+    side are held in a task at a time.
     """
-    if len(symbols) * lags > MAX_FEATURES:
-        raise ValueError(
-            f"{len(symbols)} symbols x {lags} lags exceed {MAX_FEATURES} features; choose fewer symbols or lags"
-        )
-    if n_rows <= 0:
+    if ridge <= 0:
+        raise ValueError(f"ridge must be positive: {ridge}")
+    if n_rows <= 0 or not symbols:
         empty = spark.createDataFrame([], COEFFICIENT_SCHEMA)
         return LeadLagFit(empty, spark.createDataFrame([], INTERCEPT_SCHEMA))
-    sums = [tuple(r) for r in gram_sums(train_entries).collect()]
-    features, betas, intercepts = _solve(sums, symbols, lags, n_rows, ridge)
-    coef_rows = [
-        (target, sym, int(k), float(betas[i, j]))
-        for j, target in enumerate(symbols)
-        for i, (sym, k) in enumerate(features)
-        if betas[i, j] != 0.0
-    ]
-    n_features = (len(symbols) - 1) * lags
-    icpt_rows = [(s, float(intercepts[j]), n_features) for j, s in enumerate(symbols)]
-    return LeadLagFit(
-        spark.createDataFrame(coef_rows, COEFFICIENT_SCHEMA), spark.createDataFrame(icpt_rows, INTERCEPT_SCHEMA)
+    # Column 0 is the intercept, then come the features by symbol and lag, then, from a new block on, the targets.
+    features = 1 + len(symbols) * lags
+    size = min(block, features)
+    rows = -(-features // size)
+    first_target = rows * size
+    columns = rows + -(-len(symbols) // size)
+    named = spark.createDataFrame(list(enumerate(symbols)), "place int, name string")
+
+    def position(sums: DataFrame, side: str, out: str) -> DataFrame:
+        symbol, lag = F.col(f"sym_{side}"), F.col(f"lag_{side}")
+        at = F.when(symbol == "", 0).when(lag == 0, first_target + F.col("place")).otherwise(F.col("place") * lags + lag)
+        return sums.join(named, symbol == F.col("name"), "left").withColumn(out, at.cast("bigint")).drop("place", "name")
+
+    sums = position(position(gram_sums(train_entries), "a", "row"), "b", "col").select("row", "col", (F.col("s") / n_rows).alias("s"))
+    sums = store(sums, "return-sums")
+    variance = sums.filter((F.col("row") == F.col("col")) & (F.col("row") > 0)).agg(F.sum("s")).first()[0] or 0.0
+    means = sums.filter((F.col("row") == 0) & (F.col("col") < first_target))
+    variance -= means.agg(F.sum(F.col("s") ** 2)).first()[0] or 0.0
+    scale = variance / (features - 1)
+    mirrored = means.select(F.col("col").alias("row"), F.col("row").alias("col"), "s")
+    # Every block exists, if only as a zero, and the intercept's own cell is 1.
+    grid = spark.range(rows * columns).select(
+        (F.floor(F.col("id") / columns) * size).alias("row"),
+        (F.col("id") % columns * size).alias("col"),
+        F.when(F.col("id") == 0, 1.0).otherwise(0.0).alias("s"),
+    )
+    cells = sums.unionByName(mirrored).unionByName(grid)
+    keyed = cells.withColumn("i", F.floor(F.col("row") / size).cast("int")).withColumn("j", F.floor(F.col("col") / size).cast("int"))
+    diagonal = ridge * scale if scale > 0 else ridge
+    blocks = store(keyed.groupBy("i", "j").applyInArrow(_fill(size, diagonal), BLOCK_SCHEMA), "return-system")
+
+    solved = _invert(blocks, size, rows, columns).mapInArrow(_columns(size), "i int, col bigint, cells binary")
+    target = F.when(F.col("col") >= first_target, F.col("col") - first_target).otherwise(F.floor((F.col("col") - 1) / lags))
+    wanted = solved.filter("col > 0").withColumn("target", target.cast("int")).filter(
+        (F.col("target") < len(symbols)) & ((F.col("col") < features) | (F.col("col") >= first_target))
+    )
+    found = wanted.groupBy("target").applyInArrow(_coefficients(lags, features), "target int, feature int, beta double")
+    found = store(found, "return-coefficients").join(named.select(F.col("place").alias("target"), F.col("name")), "target").drop("target")
+    source = named.select(F.col("place"), F.col("name").alias("symbol"))
+    coefficients = found.filter("feature > 0").join(source, F.floor((F.col("feature") - 1) / lags) == F.col("place")).select(
+        F.col("name").alias("target"), "symbol", ((F.col("feature") - 1) % lags + 1).cast("int").alias("lag"), "beta"
+    )
+    intercepts = found.filter("feature = 0").select(
+        F.col("name").alias("target"), F.col("beta").alias("intercept"), F.lit((len(symbols) - 1) * lags).alias("features")
     )
+    return LeadLagFit(coefficients, intercepts)
 
 
 def score_lead_lag(fit: LeadLagFit, test_entries: DataFrame, n_rows: int) -> DataFrame:
