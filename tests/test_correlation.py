@@ -1,7 +1,10 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from builders import at, ticks_frame
+from tickframe.operators.bars import close_bars
 from tickframe.operators.correlation import signed_shifts
 from tickframe.plans.pipelines import lagged_correlation
 
@@ -106,3 +109,12 @@ def test_three_digit_session_bound(lead_lag_ticks):
     assert hhmm_to_ms(2400) == 86_400_000
     with pytest.raises(ValueError):
         hhmm_to_ms(975)
+
+
+@pytest.mark.parametrize("widths", [[1000, 5000, 10_000], [2000, 3000]])
+def test_close_bars_of_several_widths_equal_those_of_each(spark, widths):
+    start = dt.datetime(2024, 1, 2, 10)
+    rows = [(s, start + dt.timedelta(milliseconds=700 * i), i, float(i * i % 17)) for i in range(60) for s in "AB"]
+    ticks = ticks_frame(spark, rows)
+    single = [tuple(r) for w in widths for r in close_bars(ticks, [w]).collect()]
+    assert sorted(map(tuple, close_bars(ticks, widths).collect())) == sorted(single)
