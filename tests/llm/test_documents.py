@@ -161,6 +161,25 @@ def test_leaks_with_replaced_words(spark, odd_docs, no_docs):
     assert decontamination.leaks(no_docs, benchmark).count() == 0
 
 
+def test_leaks_wherever_a_fifth_of_the_words_is_replaced(spark):
+    rng = random.Random(12)
+    items = {n: random_text(rng, n, 10**6).split() for n in (15, 20, 25, 40)}
+    benchmark = spark.createDataFrame([(n, " ".join(i)) for n, i in items.items()], "item_id bigint, text string")
+    texts, want = [], {}
+    for n, item in items.items():
+        for length, replaced in ((13, 2), (15, 3), (20, 4), (25, 5), (13, 3)):
+            for _ in range(25 if length <= n else 0):
+                at, picked = rng.randrange(n - length + 1), rng.sample(range(length), replaced)
+                part = ["other" if i in picked else w for i, w in enumerate(item[at : at + length])]
+                if replaced / length <= 0.2:
+                    want[len(texts)] = n
+                texts.append(" ".join([random_text(rng, 20), *part, random_text(rng, 20)]))
+    found = decontamination.leaks(frame(spark, texts), benchmark).collect()
+    assert {r.doc_id: r.item_id for r in found} == want
+    whole = frame(spark, [" ".join(items[40]), " ".join(["a", "b", *items[40][9:]])])
+    assert [(r.position, r.agreeing) for r in decontamination.leaks(whole, benchmark).sort("doc_id").collect()] == [(0, 1), (2, 1)]
+
+
 def test_mix_hands_shortages_to_siblings_first(spark):
     leaves = spark.createDataFrame(
         [("x", "p", 10.0), ("x", "q", 1000.0), ("y", "p", 20.0), ("y", "q", 30.0), ("z", "p", 900.0)],

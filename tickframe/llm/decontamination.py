@@ -2,9 +2,10 @@
 
 Fixed masks pick some of the words in a short span and skip the others, so a
 replaced word in a skipped place doesn't hide a match. The picked words'
-hashes of items and documents are joined. Around each hit the words are then
-compared one by one, and a passage counts if enough of them agree. Everything
-runs on built-in functions.
+hashes of items and documents are joined. Each hit says how an item lies over a
+document. All of the item's words are then compared there one by one, and every
+stretch that is long enough counts as a passage if enough of its words agree.
+Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ from tickframe.llm.text import WORD
 from tickframe.operators.joins import broadcast_if_small
 from tickframe.storage import store
 
-#: Places in a span that must agree. However 3 of 15 words are replaced, one of the masks still fits.
+#: Places in a span that must agree. One of the masks still fits in any passage of 12 words or more.
 MASKS = ((0, 1, 5, 7, 8), (0, 1, 2, 3, 6))
-#: Words compared around a hit, and the part of them that must agree.
+#: The least words of a passage, or all words of a shorter item, and the part of them that must agree.
 PASSAGE = 13
 AGREE = 0.8
+#: Replaced words looked for in a passage. One with more is over 25 words long, and a part of it agrees as well.
+REPLACED = 5
 
 
 def _word_hashes(text: str | Column) -> Column:
@@ -40,34 +43,58 @@ def _spread(rows: DataFrame, *keep: str) -> DataFrame:
     return parts.select(*keep, F.posexplode("seeds").alias("at", "seed"))
 
 
+def _best_passage(differing: Column, least: Column) -> Column:
+    """``part``, ``length`` and ``start`` of the passage that agrees best; null if there is none.
+
+    ``differing`` has the places of an item that differ, with those before its first and after its last word.
+    """
+
+    def stretches(replaced: int) -> Column:
+        def after(place: Column, i: Column) -> Column:
+            length = F.get(differing, i + replaced + 1) - place - 1
+            return F.struct(F.try_divide(length - replaced, length).alias("part"), length.alias("length"), (place + 1).alias("start"))
+
+        return F.transform(differing, after)
+
+    found = F.flatten(F.array(*[stretches(n) for n in range(REPLACED + 1)]))
+    return F.array_max(F.filter(found, lambda p: (p["length"] >= least) & (p["part"] >= AGREE)))
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each document with each benchmark item of which it has a passage.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
+    A passage is any ``PASSAGE`` or more words in a row of an item, or the whole of a
+    shorter one, of which the part ``AGREE`` stands in the document at the same distances.
     Returns ``doc_id``, ``key`` (a hash of the row's id and text), ``item_id``,
-    ``position`` (the first such word in the document, from 0) and ``agreeing``,
-    the largest part of a passage that agrees. Words are compared in lower case.
-    Items with fewer words than a mask spans, and null texts, match nothing.
+    ``position`` (where the first such passage begins in the document, from 0) and
+    ``agreeing``, the largest part of a passage that agrees. Words are compared in lower case.
+    Items with fewer words than a mask spans, and null texts, match nothing. In items
+    under 12 words replaced words can hide a match from all masks.
     """
-    items = benchmark.select("item_id", _word_hashes("text").alias("words")).filter(F.size("words") > 0)
-    start = F.greatest(F.lit(0), F.least(F.col("at") - 1, F.size("words") - PASSAGE))
-    items = _spread(items, "item_id", "words").select(
-        "seed", "item_id", (F.col("at") - start).alias("back"), F.slice("words", start + 1, PASSAGE).alias("passage")
-    )
-    items = broadcast_if_small(store(items.distinct(), "item-seeds"))
+    items = benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item"), _word_hashes("text").alias("words"))
+    items = store(items.filter(F.size("words") > 0).distinct(), "items")
+    seeds = _spread(items.withColumn("n", F.size("words")), "item", "n").select("seed", "item", "n", F.col("at").alias("back"))
+    seeds = broadcast_if_small(store(seeds, "item-seeds"))
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     spread = _spread(rows.select("key", _word_hashes("text").alias("words")), "key")
-    found = spread.join(items, "seed").select("key", F.struct((F.col("at") - F.col("back")).alias("at"), "item_id", "passage").alias("hit"))
+    found = spread.join(seeds, "seed").select("key", F.struct((F.col("at") - F.col("back")).alias("at"), "item", "n").alias("hit"))
     hits = broadcast_if_small(store(found.groupBy("key").agg(F.collect_set("hit").alias("hits")), "seed-hits"), 100_000)
-    compared = rows.join(hits, "key").select("doc_id", "key", "hits", _word_hashes("text").alias("words"))
-
-    def agreeing(hit: Column) -> Column:
-        same = F.transform(hit["passage"], lambda w, i: (F.get("words", hit["at"] + i) == w).cast("int"))
-        return F.aggregate(same, F.lit(0), lambda a, b: a + F.coalesce(b, F.lit(0))) / F.size(hit["passage"])
-
-    rated = F.transform("hits", lambda h: F.struct(h["item_id"].alias("item_id"), h["at"].alias("at"), agreeing(h).alias("part")))
-    passages = compared.select("doc_id", "key", F.inline(F.filter(rated, lambda h: h["part"] >= AGREE)))
-    return passages.groupBy("doc_id", "key", "item_id").agg(F.min("at").alias("position"), F.max("part").alias("agreeing"))
+    hit_docs = rows.join(hits, "key").select("doc_id", "key", "hits", _word_hashes("text").alias("own"))
+
+    def beneath(hit: Column) -> Column:
+        under = F.transform(F.sequence(F.lit(0), hit["n"] - 1), lambda i: F.get("own", hit["at"] + i))
+        return F.struct(hit["item"].alias("item"), hit["at"].alias("at"), under.alias("under"))
+
+    laid = hit_docs.select("doc_id", "key", F.inline(F.transform("hits", beneath))).join(broadcast_if_small(items), "item")
+    # Beyond both ends of the item there is no word, so these places always differ.
+    differs = lambda i: ~F.coalesce(F.get("under", i) == F.get("words", i), F.lit(False))
+    least = F.least(F.lit(PASSAGE), F.size("words"))
+    compared = laid.withColumn("differing", F.filter(F.sequence(F.lit(-1), F.size("words")), differs))
+    likely = compared.filter(F.size("words") + 2 - F.size("differing") >= AGREE * least)
+    passages = likely.withColumn("best", _best_passage(F.col("differing"), least)).filter("best IS NOT NULL")
+    position = F.greatest(F.lit(0), F.col("at") + F.col("best.start"))
+    return passages.groupBy("doc_id", "key", "item_id").agg(F.min(position).alias("position"), F.max("best.part").alias("agreeing"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
