@@ -112,6 +112,16 @@ def test_quality_rejects_junk_and_keeps_clean_texts(spark, odd_docs, no_docs):
     assert quality.passing(odd_docs).columns == odd_docs.columns
 
 
+def test_small_groups_are_judged_by_the_documents_of_large_ones(spark):
+    rng = random.Random(6)
+    clean = [random_text(rng, rng.randrange(30, 200), 5000) + "." for _ in range(302)]
+    junk = " ".join(w + "$%#" for w in random_text(rng, 60, 5000).split())
+    place = {300: ("en", "small"), 301: ("rare", "small"), 302: ("en", "small"), 303: ("rare", "small")}
+    rows = [(i, t, *place.get(i, ("en", "large"))) for i, t in enumerate([*clean, junk, junk])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    assert {r.doc_id for r in quality.judge(docs, steps=1).collect() if not r.kept} == {302, 303}
+
+
 def test_packing_loses_nothing(odd_docs, no_docs):
     ranks = token_ranks()
     pieces = {}

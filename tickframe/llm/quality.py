@@ -132,7 +132,8 @@ def outliers(
 
     Groups are the values of ``by``; those under ``min_docs`` documents are
     judged by the estimate of their first column, or of all documents if that
-    is small too. A null value is a value of its own. Starting at the medians,
+    is small too. Every document counts towards all of these estimates, whichever
+    judges it. A null value is a value of its own. Starting at the medians,
     each of ``steps`` concentration steps takes the ``share`` of every group
     closest to its centre and estimates centre and covariance anew from sums
     over all of these rows. Rows without words have no vector and a null distance.
@@ -140,22 +141,29 @@ def outliers(
     ratio = [F.log1p(100.0 * F.col(a) / (F.col(b) + DAMPING)) for a, b, _ in RATIOS]
     length = F.log(F.greatest(F.col("word_chars"), F.lit(1)) / F.greatest(F.col("n_words"), F.lit(1)))
     sizes = store(counts.filter("n_words > 0").groupBy(*by).agg(F.count("*").alias("n")), "group-sizes")
-    wide = sizes.groupBy(by[0]).agg(F.sum("n").alias("n_wide"))
+    wide = sizes.groupBy(by[0]).agg(F.sum("n").alias("n_wide"), F.min("n").alias("least_n"))
+    whole = wide.agg(F.min("n_wide").alias("least_wide"))
     level = lambda n, *names: F.struct(F.lit(n).alias("level"), *[x.cast("string").alias(k) for x, k in zip(names, "ab")])
     none = F.lit(None)
-    group = (
-        F.when(F.col("n") >= min_docs, level(2, F.col("a"), F.col("b")))
-        .when(F.col("n_wide") >= min_docs, level(1, F.col("a"), none))
-        .otherwise(level(0, none, none))
+    pair, first, every = level(2, F.col("a"), F.col("b")), level(1, F.col("a"), none), level(0, none, none)
+    group = F.when(F.col("n") >= min_docs, pair).when(F.col("n_wide") >= min_docs, first).otherwise(every)
+    # Wider estimates are made only where a small group needs them.
+    shapes = F.array_compact(
+        F.array(
+            F.when(F.col("n") >= min_docs, pair),
+            F.when((F.col("n_wide") >= min_docs) & (F.col("least_n") < min_docs), first),
+            F.when(F.col("least_wide") < min_docs, every),
+        )
     )
     named = sizes.select(F.col(by[0]).alias("a"), F.col(by[1]).alias("b"), "n").join(
-        wide.select(F.col(by[0]).alias("a_"), "n_wide"), F.col("a").eqNullSafe(F.col("a_"))
+        wide.select(F.col(by[0]).alias("a_"), "n_wide", "least_n"), F.col("a").eqNullSafe(F.col("a_"))
     )
-    named = broadcast_if_small(store(named.select("a", "b", group.alias("group")), "groups"))
+    named = named.crossJoin(whole).select("a", "b", group.alias("group"), shapes.alias("shapes"))
+    named = broadcast_if_small(store(named, "groups"))
     placed = counts.join(named, counts[by[0]].eqNullSafe(F.col("a")) & counts[by[1]].eqNullSafe(F.col("b")), "left")
     placed = store(placed.drop("a", "b").withColumn("x", F.when(F.col("n_words") > 0, F.array(*ratio, length))), "vectors")
 
-    vectors = placed.filter(F.col("x").isNotNull()).select("group", "x")
+    vectors = placed.filter(F.col("x").isNotNull()).select(F.explode("shapes").alias("group"), "x")
     middle = vectors.groupBy("group").agg(F.array(*[F.percentile_approx(F.col("x")[i], 0.5) for i in range(SIZE)]).alias("centre"))
     unit = F.array(*[F.lit(float(i == j) / FLOORS[i] ** 2) for i in range(SIZE) for j in range(SIZE)])
     estimate = broadcast_if_small(store(middle.withColumn("precision", unit), "centres"))
@@ -176,7 +184,7 @@ def outliers(
     estimate = broadcast_if_small(store(estimate.join(scale, "group"), "scaled-centres"))
     judged = placed.join(estimate, "group", "left").withColumn("distance", _distance() / F.col("scale"))
     return judged.withColumn("outlier", F.coalesce(F.col("distance") > _chi_square(limit), F.lit(False))).drop(
-        "group", "x", "centre", "precision", "scale"
+        "group", "shapes", "x", "centre", "precision", "scale"
     )
 
 
