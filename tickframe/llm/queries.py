@@ -11,6 +11,7 @@ from tickframe.llm import (
     decontamination,
     host_trust,
     language_model,
+    licenses,
     mixing,
     packing,
     quality,
@@ -93,6 +94,16 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return host_trust.judge(_table(spark, tables_dir, "pages", "page_id", "url", "html"), rules)
 
 
+#: Phrases that name a license by themselves, beside the signature rules.
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License labels of every document, with the places of fixed phrases and of all signatures."""
+    found = licenses.scan(_table(spark, tables_dir, "documents", "doc_id", "text"), LICENSE_PHRASES)
+    return found.withColumnsRenamed({"n_phrases": "n_base", "phrase_labels": "base_labels"})
+
+
 def word_piece_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Words and word pieces of every document, by the pieces of a public 32,000-piece vocabulary."""
     pieces = wordpiece.vocabulary(_tokenizer(tokenizer_dir, "piece_bpe_32k.model"))
