@@ -85,15 +85,17 @@ def backfill_candles(
     width_ms: int = 300_000,
     session: tuple[int, int] = (1000, 1800),
     max_dates: int | None = None,
+    last_date: dt.date | None = None,
 ) -> list[dt.date]:
     """Build candles date by date into ``output_path``, resuming after the last finished date.
 
-    ``max_dates`` bounds the work of one run (the next run continues). Returns
-    the dates finished by this run.
+    ``max_dates`` bounds the work of one run (the next run continues), and
+    ``last_date`` is the last date to build. Returns the dates finished by this
+    run.
     """
     trades = read_trades(spark, trades_path)
     done = last_finished_date(spark, progress_path)
-    todo = [d for d in trade_dates(trades) if done is None or d > done]
+    todo = [d for d in trade_dates(trades) if (done is None or d > done) and (last_date is None or d <= last_date)]
     if max_dates is not None:
         todo = todo[: max(0, max_dates)]
     for day in todo:

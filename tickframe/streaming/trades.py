@@ -9,9 +9,10 @@ Bars are emitted once they can no longer change. The watermark is taken on
 each bar's deadline with a delay of width + lateness, which makes it the
 latest bar start seen so far; a bar is final once its deadline is at or below
 that. A trade dated over a minute after its arrival would move the watermark past
-bars that are still open, so live bars leave it out and :func:`early_trades`
-lists it, to be merged in once its time has come. The watermark moves only when data arrives, so the last bars of a feed are emitted when a later
-arrival (for example the next day's first trade) is seen.
+bars that are still open. It joins the others behind the watermark, so it waits
+in its bar until that one's time has come. The watermark moves only when data
+arrives, so the last bars of a feed are emitted when a later arrival (for
+example the next day's first trade) is seen.
 """
 
 from __future__ import annotations
@@ -44,8 +45,8 @@ def _dated_ahead() -> Column:
     return event_time(F.col("ts")) > F.timestamp_add("MILLISECOND", F.lit(AHEAD_MS), event_time(F.col("recv_ts")))
 
 
-def _deadline_ticks(stream: DataFrame, width_ms: int, lateness_ms: int, session) -> DataFrame:
-    ticks = clean_trades(stream, keep_recv_ts=True)
+def _deadline_ticks(stream: DataFrame, width_ms: int, lateness_ms: int, session, date_from=None) -> DataFrame:
+    ticks = clean_trades(stream, keep_recv_ts=True, date_from=date_from)
     if session is not None:
         ticks = filter_session(ticks, *session)
     ticks = ticks.withColumn("bar_start", bar_start(F.col("ts"), width_ms))
@@ -53,12 +54,17 @@ def _deadline_ticks(stream: DataFrame, width_ms: int, lateness_ms: int, session)
     return ticks.withColumn("deadline", event_time(deadline))
 
 
-def _counted(stream: DataFrame, width_ms: int, lateness_ms: int, session) -> DataFrame:
-    ticks = _deadline_ticks(stream, width_ms, lateness_ms, session)
-    watched = ticks.filter(~_dated_ahead()).withWatermark("deadline", f"{width_ms + lateness_ms} milliseconds")
+def _watched(ticks: DataFrame, time: str, delay_ms: int) -> DataFrame:
+    """``ticks`` with a watermark on ``time`` that only trades not dated ahead move."""
+    return ticks.filter(~_dated_ahead()).withWatermark(time, f"{delay_ms} milliseconds")
+
+
+def _counted(stream: DataFrame, width_ms: int, lateness_ms: int, session, date_from=None) -> DataFrame:
+    ticks = _deadline_ticks(stream, width_ms, lateness_ms, session, date_from)
     # This test mentions the watermarked column, so it stays above the
     # watermark and late rows still move the watermark forward.
-    return watched.filter(event_time(F.col("recv_ts")) < F.col("deadline"))
+    on_time = _watched(ticks, "deadline", width_ms + lateness_ms).filter(event_time(F.col("recv_ts")) < F.col("deadline"))
+    return on_time.unionByName(ticks.filter(_dated_ahead()))
 
 
 def live_candles(
@@ -66,12 +72,14 @@ def live_candles(
     width_ms: int = 60_000,
     lateness_ms: int = 600_000,
     session: tuple[int, int] | None = (1000, 1800),
+    date_from=None,
 ) -> DataFrame:
     """Candles of counted trades per symbol and bar, emitted once final (append mode).
 
-    Returns ``symbol, bar_start, open, high, low, close``.
+    With ``date_from``, trades of earlier dates are left out. Returns ``symbol,
+    bar_start, open, high, low, close``.
     """
-    counted = _counted(stream, width_ms, lateness_ms, session)
+    counted = _counted(stream, width_ms, lateness_ms, session, date_from)
     bars = counted.groupBy("symbol", "bar_start", "deadline").agg(*ohlc_aggregates())
     return bars.select("symbol", "bar_start", "open", "high", "low", "close")
 
@@ -105,13 +113,26 @@ def late_trades(
     )
 
 
-def early_trades(stream: DataFrame) -> DataFrame:
-    """Valid trades dated over a minute after their arrival, which live bars leave out.
+def live_bursts(stream: DataFrame, gap_ms: int = 10_000, lateness_ms: int = 600_000) -> DataFrame:
+    """Bursts of trading per symbol, each ended by ``gap_ms`` of silence, emitted once final.
 
-    Stateless; returns ``symbol, ts, deal_id, price, recv_ts``.
+    A trade counts if it arrives less than ``lateness_ms`` after its time. It
+    belongs to the burst of the trade before it if it comes less than ``gap_ms``
+    later, and a late trade may so join two bursts. Repeated deliveries are one
+    trade; of several prices the lowest counts. Returns ``symbol, first_ts,
+    last_ts, trades, open, close``.
     """
-    ticks = clean_trades(stream, keep_recv_ts=True).filter(_dated_ahead())
-    return ticks.select("symbol", "ts", "deal_id", "price", "recv_ts")
+    ticks = clean_trades(stream, keep_recv_ts=True).withColumn("time", event_time(F.col("ts")))
+    in_time = event_time(F.col("recv_ts")) < F.timestamp_add("MILLISECOND", F.lit(lateness_ms), F.col("time"))
+    counted = _watched(ticks, "time", lateness_ms).filter(in_time).unionByName(ticks.filter(_dated_ahead()))
+    trades = counted.groupBy("symbol", "time", "ts", "deal_id").agg(F.min("price").alias("price"))
+    # Session windows that touch are merged, and times are whole milliseconds.
+    key = tick_order_key(F.col("ts"), F.col("deal_id"))
+    bursts = trades.groupBy("symbol", F.session_window("time", f"{gap_ms - 1} milliseconds")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("trades"),
+        F.min_by("price", key).alias("open"), F.max_by("price", key).alias("close"),
+    )
+    return bursts.select("symbol", "first_ts", "last_ts", "trades", "open", "close")
 
 
 def start_append(
