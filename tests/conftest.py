@@ -29,6 +29,11 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="tickframe-tests-", dir="/tmp")
 
 
+@pytest.fixture()
+def run_dir(scratch) -> str:
+    return tempfile.mkdtemp(prefix="run-", dir=scratch)
+
+
 @pytest.fixture(scope="session")
 def spark(scratch):
     checkpoints = os.path.join(scratch, "checkpoints")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from builders import at, ticks_frame
 from tickframe.operators.bars import close_bars
-from tickframe.operators.correlation import signed_shifts
+from tickframe.operators.correlation import pair_returns, same_bar_pairs, signed_shifts
 from tickframe.plans.pipelines import lagged_correlation
 
 CELLS = {
@@ -118,3 +118,15 @@ def test_close_bars_of_several_widths_equal_those_of_each(spark, widths):
     ticks = ticks_frame(spark, rows)
     single = [tuple(r) for w in widths for r in close_bars(ticks, [w]).collect()]
     assert sorted(map(tuple, close_bars(ticks, widths).collect())) == sorted(single)
+
+
+def test_pair_returns_by_hand(spark):
+    """A rises by 10%, B falls by 50% over the gap at the second bar; the next day opens from the last matched bar."""
+    prices = {"A": [(0, 100.0), (1, 50.0), (2, 110.0), (86_400, 55.0), (86_401, 0.0), (86_402, 7.0)], "B": [(0, 8.0), (2, 4.0), (86_400, 5.0), (86_401, 5.0), (86_402, 6.0)]}
+    start = at("20110111", 10, 0)
+    rows = [(s, start + dt.timedelta(seconds=t), i, p) for s, ps in prices.items() for i, (t, p) in enumerate(ps)]
+    bars = close_bars(ticks_frame(spark, rows), (1000,))
+    got = sorted((r.bar_start, r.r1, r.r2) for r in pair_returns(same_bar_pairs(bars)).collect())
+    want = [(2, 0.1, -0.5), (86_400, -0.5, 0.25), (86_401, -1.0, 0.0)]  # nothing follows a price of zero
+    assert [t for t, *_ in got] == [start + dt.timedelta(seconds=t) for t, *_ in want]
+    assert [r for _, *rs in got for r in rs] == pytest.approx([r for _, *rs in want for r in rs])

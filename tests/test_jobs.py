@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import at, trades_frame
+from tickframe.__main__ import main
 from tickframe.operators.correlation import best_lag, rank_by_strength, sort_report
 from tickframe.operators.history import diff_candles, upsert_candles
 from tickframe.operators.ticks import dedupe_trades
@@ -140,3 +141,25 @@ def test_orders_of_pairs(spark):
     assert [(r.sec2, r.width, r.corr) for r in sort_report(report).collect()] == [
         ("B", 5, 0.5), ("B", 1, -0.9), ("B", 1, 0.9), ("C", 1, 0.95)
     ]
+
+
+def test_jobs_start_from_the_command_line(spark, scratch, trade_files):
+    candles, text, table, ranks, rank_table, words = (_new(scratch, n) for n in ("candles", "text", "table", "ranks", "rank-table", "words"))
+    days = ["--date-from", "20240305", "--date-to", "20240306"]
+    main(["candles", trade_files, candles, "--securities", "A.|B.", "--width", "60000", "--time-from", "0930", *days])
+    assert _read(os.path.join(candles, "symbol=BB")) == ["BB,20240305100000000,44.0,66.0,44.0,66.0"]
+    main(["correlation", trade_files, text, table, "--securities", "A|B", "--widths", "30", "--shifts", "0,1"])
+    assert ["AA", "BB", "30", "0"] in [line.split(" ")[:4] for line in _read(text)]
+    assert spark.read.parquet(table).count() == len(_read(text))
+    main(["ranking", trade_files, ranks, rank_table, "--width", "30"])
+    assert [line.split(" ")[:4] for line in _read(ranks)] == [["1", "AA", "BB", "30000"], ["2", "AA", "CC", "30000"], ["3", "BB", "CC", "30000"]]
+    with pytest.raises(FileExistsError):
+        main(["ranking", trade_files, ranks, rank_table])
+
+    notices = _new(scratch, "notices")
+    os.makedirs(notices)
+    for name, content in (("a.txt", "one two  two\n\n"), ("b.txt", "two\tthree one")):
+        with open(os.path.join(notices, name), "w") as out:
+            out.write(content)
+    main(["words", notices, words])
+    assert _read(words) == [" 2", "one 2", "two 2", "two\tthree 1"]

@@ -55,3 +55,8 @@ def test_replay_check_reads_only_the_batch_id_range(spark, scratch):
     plan = _plan(seen)
     assert "GreaterThanOrEqual(deal_id,3)" in plan and "LessThanOrEqual(deal_id,5)" in plan
     assert stored_deals(spark, path, 0, 3, 5).count() == 0
+
+
+def test_pair_queries_scan_the_feed_once(spark, sf001):
+    for query in (trade_queries.aligned_bar_pairs, trade_queries.lead_lag_beta):
+        assert "trades.parquet" not in _plan(query(spark, sf001))  # the feed has been read into stored bars by then

@@ -5,9 +5,7 @@ import glob
 import os
 import shutil
 import time
-import uuid
 
-import pytest
 
 from builders import trades_frame
 from tickframe.sources.text import NOTICE_LINE_SCHEMA
@@ -30,13 +28,6 @@ def sec(s: float) -> dt.datetime:
     return T0 + dt.timedelta(seconds=s)
 
 
-@pytest.fixture()
-def run_dir(scratch):
-    path = os.path.join(scratch, f"live-{uuid.uuid4().hex[:8]}")
-    os.makedirs(path)
-    return path
-
-
 def land_frame(df, folder, index):
     """Land a DataFrame as one arriving file, later files getting later times so they are read in order."""
     staged = f"{folder}-staged-{index:04d}"
@@ -110,19 +101,18 @@ def test_candles_count_only_trades_before_the_deadline(spark, run_dir):
     assert [(r.deal_id, r.bar_start) for r in spark.read.parquet(late_out).collect()] == [(5, T0)]
 
 
-def test_a_trade_dated_ahead_of_its_arrival_loses_no_bar(spark, run_dir):
+def test_a_trade_dated_ahead_waits_in_its_bar_and_loses_no_other(spark, run_dir):
     landing = os.path.join(run_dir, "landing")
-    ahead = trade("A", sec(7 * 86400), 9, 99.0, sec(2))  # made-up wrong date
+    week = 7 * 86_400
+    ahead = trade("A", sec(week), 9, 99.0, sec(2))  # made-up wrong date
     land(spark, landing, [trade("A", sec(1), 1, 10.0, sec(1)), ahead], 0)
-    for i, at in enumerate((61, 121, 4000), start=1):
+    for i, at in enumerate((61, 121, 4000, week + 1, week + 9000), start=1):
         land(spark, landing, [trade("A", sec(at), i + 1, 10.0 + i, sec(at))], i)
     stream = live.live_candles(live.read_trade_stream(spark, landing))
     out, ck = os.path.join(run_dir, "candles"), os.path.join(run_dir, "ck")
     live.start_append(stream, out, ck).awaitTermination()
-    bars = {r.bar_start: r.close for r in spark.read.parquet(out).collect()}
-    assert bars == {sec(0): 10.0, sec(60): 11.0, sec(120): 12.0}
-    feed = spark.read.parquet(landing)
-    assert [r.deal_id for r in live.early_trades(feed).collect()] == [9]
+    bars = {r.bar_start: (r.open, r.close) for r in spark.read.parquet(out).collect()}
+    assert bars == {sec(0): (10.0, 10.0), sec(60): (11.0, 11.0), sec(120): (12.0, 12.0), sec(3960): (13.0, 13.0), sec(week): (99.0, 14.0)}
 
 
 def test_running_word_count_resumes_without_recounting(spark, run_dir):

@@ -51,7 +51,7 @@ from tickframe.plans import sql
 from tickframe.plans.pipelines import correlation_ranking, lagged_correlation
 from tickframe.sources.sinks import write_report, write_ticks
 from tickframe.sources.trades import moment_prefilter, read_trades
-from tickframe.storage import cut_lineage
+from tickframe.storage import cut_lineage, store
 
 
 def trades_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,7 +298,8 @@ WHERE CAST(bar_start + to_milliseconds(k * width_ms) AS DATE) = CAST(bar_start A
 
 
 def _aligned_10s(spark: SparkSession, tables_dir: str, max_shift: int) -> DataFrame:
-    bars = _bars_10s(spark, tables_dir)
+    # Both legs read the bars: stored once, the feed is scanned and aggregated once.
+    bars = store(_bars_10s(spark, tables_dir), "close-bars")
     return align_pairs(bars, shift_bars(bars, range(max_shift + 1)), (1000, 1800))
 
 
@@ -423,9 +424,7 @@ BEST_LAG_PER_PAIR_SQL = (
 
 def lead_lag_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slope of one symbol's 10-second returns on another's lagged returns, with correlation."""
-    bars = _bars_10s(spark, tables_dir)
-    aligned = align_pairs(bars, shift_bars(bars, range(6)), (1000, 1800))
-    return lead_lag_beta_op(aligned)
+    return lead_lag_beta_op(_aligned_10s(spark, tables_dir, 5))
 
 
 LEAD_LAG_BETA_SQL = (
@@ -442,15 +441,10 @@ def correlation_clusters(spark: SparkSession, tables_dir: str, threshold: float
     Each symbol's cluster is the least symbol reachable through pairs with
     ``|corr| >= threshold``.
     """
-    ticks = trade_ticks(spark, tables_dir)
-    bars = close_bars_op(ticks, (10_000,))
-    shifted = bars.select(
-        "symbol", "width_ms", F.lit(0).alias("shift"), "bar_start",
-        F.col("bar_start").alias("shifted_start"), "close",
-    )
-    corr = pair_correlation(align_pairs(bars, shifted, (1000, 1800)))
+    bars = store(_bars_10s(spark, tables_dir), "close-bars")
+    corr = pair_correlation(align_pairs(bars, shift_bars(bars, (0,)), (1000, 1800)))
     links = corr.filter(F.abs("corr") >= threshold).select(F.col("sec1").alias("src"), F.col("sec2").alias("dst"))
-    symbols = ticks.select(F.col("symbol").alias("id")).distinct()
+    symbols = bars.select(F.col("symbol").alias("id")).distinct()
     # Every round of the component search reads these; store them once.
     labels = connected_components(cut_lineage(symbols), cut_lineage(links))
     return labels.select(F.col("id").alias("symbol"), F.col("component").alias("cluster"))

@@ -36,7 +36,7 @@ def changed_candles(
     touched = store(late.select(*BAR).distinct(), "touched-bars")
     first, last = touched.agg(F.min("bar_start"), F.max("bar_start")).first()
     if first is None:
-        first = last = dt.datetime.min
+        first = last = dt.datetime(1970, 1, 1)
     ticks = clean_trades(trades, keep_recv_ts=False, date_from=first.date(), date_to=last.date() + dt.timedelta(days=1))
     if session is not None:
         ticks = filter_session(ticks, *session)
