@@ -3,6 +3,8 @@
 import base64
 import hashlib
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tickframe.llm import host_trust, warc
@@ -53,3 +55,21 @@ def test_rules_and_links(spark):
     assert (rows[1].host, rows[1].path, rows[1].rule, rows[4].rule) == ("good.org", "/a", "org/", "bad.net/ok/")
     assert (rows[2].host, rows[2].path, rows[6].host, rows[2].rule) == ("friend.com", "", "", None)
     assert host_trust.judge(_pages(spark, []), rules).count() == 0
+
+
+def test_ranks_in_a_ring_match_a_dense_solution(spark):
+    n, follow = 6, 0.85
+    pairs = [(i, (i + 1) % n) for i in range(n)] + [(0, 3)]
+    links = spark.createDataFrame([(f"h{a}", f"h{b}") for a, b in pairs], "src string, dst string")
+    step = np.zeros((n, n))
+    for a, b in pairs:
+        step[b, a] = follow / sum(x == a for x, _ in pairs)
+    want = np.linalg.solve(np.eye(n) - step, np.eye(n)[0])
+    ranks = {r.host: r["rank"] for r in host_trust.spread(links, spark.createDataFrame([("h0",)], "host string")).collect()}
+    # What is still under way when it ends can add up to least / (1 - follow) at most.
+    assert [ranks[f"h{i}"] for i in range(n)] == pytest.approx(want, abs=1e-3 / (1 - follow))
+
+
+def test_links_without_a_scheme_count(spark):
+    html = """<a href="//b.org/x"> <a href='HTTP://C.org'> <a href=/local/d.org> <a href="e.org//f.org">"""
+    assert {tuple(r) for r in host_trust.host_links(_pages(spark, [(1, "http://a.org/", html)])).collect()} == {("a.org", "b.org"), ("a.org", "c.org")}

@@ -14,7 +14,8 @@ from tickframe.operators.joins import broadcast_if_small
 from tickframe.storage import store
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-LINK = r"""(?i)\bhref\s*=\s*["']?\s*([a-z][a-z0-9+.-]*://[^"'>\s]*)"""
+#: Addresses of other hosts: with a scheme, or without one, from ``//`` on.
+LINK = r"""(?i)\bhref\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'>\s]*)"""
 
 
 def host(url: str | Column) -> Column:
@@ -31,29 +32,29 @@ def path(url: str | Column) -> Column:
 def host_links(pages: DataFrame) -> DataFrame:
     """``src`` and ``dst`` for every two different hosts of which one has a page with a link to the other, once."""
     url = F.explode(F.regexp_extract_all("html", F.lit(LINK), 1))
-    links = pages.select(host("url").alias("src"), url.alias("url")).select("src", host("url").alias("dst"))
+    links = pages.select(host("url").alias("src"), url.alias("url"))
+    links = links.select("src", host(F.regexp_replace("url", "^//", "://")).alias("dst"))
     return links.filter((F.col("src") != F.col("dst")) & (F.col("src") != "") & (F.col("dst") != "")).distinct()
 
 
-def spread(links: DataFrame, seeds: DataFrame, follow: float = 0.85, steps: int = 20, least: float = 1e-3) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, follow: float = 0.85, least: float = 1e-3) -> DataFrame:
     """Personalised PageRank of hosts: ``host`` and ``rank``, where a seed itself brings 1.
 
     ``links`` has ``src`` and ``dst``, ``seeds`` has ``host``. In every step a
     host hands the part ``follow`` of what it has just got on to the hosts it
-    links to, in equal shares. Ends after ``steps``, or when less than ``least``
-    is under way for every seed.
+    links to, in equal shares. Ends when no more than ``least`` is under way for
+    every seed, also where links form cycles: each step leaves ``follow`` of it
+    at most, so with these defaults there are never more than 43.
     """
     ways = links.groupBy("src").agg(F.count("*").alias("ways"))
     links = store(links.join(ways, "src"), "host-links")
     under_way = store(seeds.select("host").distinct().withColumn("rank", F.lit(1.0)), "ranks")
     ranks, brought = [under_way], under_way.count()
-    for _ in range(steps):
+    while (under_way.agg(F.sum("rank")).first()[0] or 0.0) > least * brought:
         given = links.join(under_way, links["src"] == under_way["host"])
         handed = given.groupBy("dst").agg(F.sum(follow * F.col("rank") / F.col("ways")).alias("rank"))
         under_way = store(handed.select(F.col("dst").alias("host"), "rank"), "ranks")
         ranks.append(under_way)
-        if (under_way.agg(F.sum("rank")).first()[0] or 0.0) <= least * brought:
-            break
     total = ranks[0]
     for rank in ranks[1:]:
         total = total.unionByName(rank)
