@@ -19,6 +19,8 @@ from tickframe.storage import store
 
 #: Places in a span that must agree. One of the masks still fits in any passage of 12 words or more.
 MASKS = ((0, 1, 5, 7, 8), (0, 1, 2, 3, 6))
+#: Items too short for the masks are looked for as a whole, down to this many words: fewer occur anywhere.
+SHORTEST = 3
 #: The least words of a passage, or all words of a shorter item, and the part of them that must agree.
 PASSAGE = 13
 AGREE = 0.8
@@ -30,16 +32,17 @@ def _word_hashes(text: str | Column) -> Column:
     return F.transform(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), lambda w: F.xxhash64(w))
 
 
-def _seeds(words: str, number: int) -> Column:
+def _seeds(words: str, mask: tuple[int, ...]) -> Column:
     """The hash of the words that a mask picks, at every place where the mask fits."""
-    n, mask = F.size(words), MASKS[number]
+    n = F.size(words)
     places = F.when(n > mask[-1], F.sequence(F.lit(0), n - mask[-1] - 1))
-    return F.transform(places, lambda at: F.xxhash64(F.lit(number), *[F.get(words, at + o) for o in mask]))
+    return F.transform(places, lambda at: F.xxhash64(F.lit(str(mask)), *[F.get(words, at + o) for o in mask]))
 
 
-def _spread(rows: DataFrame, *keep: str) -> DataFrame:
-    """A row with ``at`` and ``seed`` for each mask and place of ``words``."""
-    parts = rows.select(*keep, F.explode(F.array(*[_seeds("words", i) for i in range(len(MASKS))])).alias("seeds"))
+def _spread(rows: DataFrame, masks: list[tuple[int, ...]], *keep: str, whole: bool = False) -> DataFrame:
+    """A row with ``at`` and ``seed`` for each mask and place of ``words``; with ``whole``, short items only as a whole."""
+    fits = lambda mask: F.lit(True) if mask in MASKS or not whole else F.size("words") == len(mask)
+    parts = rows.select(*keep, F.explode(F.array(*[F.when(fits(m), _seeds("words", m)) for m in masks])).alias("seeds"))
     return parts.select(*keep, F.posexplode("seeds").alias("at", "seed"))
 
 
@@ -69,15 +72,19 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``key`` (a hash of the row's id and text), ``item_id``,
     ``position`` (where the first such passage begins in the document, from 0) and
     ``agreeing``, the largest part of a passage that agrees. Words are compared in lower case.
-    Items with fewer words than a mask spans, and null texts, match nothing. In items
-    under 12 words replaced words can hide a match from all masks.
+    In items under 12 words replaced words can hide a match from all masks, and
+    items that no mask fits must stand in the document as they are. Those under
+    ``SHORTEST`` words, and null texts, match nothing.
     """
     items = benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item"), _word_hashes("text").alias("words"))
     items = store(items.filter(F.size("words") > 0).distinct(), "items")
-    seeds = _spread(items.withColumn("n", F.size("words")), "item", "n").select("seed", "item", "n", F.col("at").alias("back"))
+    # A few lengths at most: those of items that the shorter mask doesn't fit.
+    short = items.select(F.size("words").alias("n")).distinct().filter(F.col("n").between(SHORTEST, min(m[-1] for m in MASKS)))
+    masks = [*MASKS, *[tuple(range(r.n)) for r in short.sort("n").collect()]]
+    seeds = _spread(items.withColumn("n", F.size("words")), masks, "item", "n", whole=True).select("seed", "item", "n", F.col("at").alias("back"))
     seeds = broadcast_if_small(store(seeds, "item-seeds"))
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    spread = _spread(rows.select("key", _word_hashes("text").alias("words")), "key")
+    spread = _spread(rows.select("key", _word_hashes("text").alias("words")), masks, "key")
     found = spread.join(seeds, "seed").select("key", F.struct((F.col("at") - F.col("back")).alias("at"), "item", "n").alias("hit"))
     hits = broadcast_if_small(store(found.groupBy("key").agg(F.collect_set("hit").alias("hits")), "seed-hits"), 100_000)
     hit_docs = rows.join(hits, "key").select("doc_id", "key", "hits", _word_hashes("text").alias("own"))
