@@ -4,7 +4,8 @@ The token budget flows from the root down. Siblings share their parent's budget
 by weight; one that has too little text takes what it has, and the others share
 the rest. Only what all siblings together can't fill goes back to their
 parent's siblings. Each leaf is then read in seeded random order, epoch after
-epoch, up to its budget. Everything runs on built-in functions.
+epoch, up to its budget: the last document is cut where the budget ends.
+Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -67,6 +68,11 @@ def _times(seed: int) -> Column:
     return (F.col("epochs") + F.coalesce(inside, F.lit(False)).cast("int")).cast("int")
 
 
+def _part(seed: int) -> Column:
+    """Words taken from the beginning of a row in the last epoch, if that ends within it."""
+    return F.coalesce(F.when(_rank(seed) == F.col("ending.rank"), F.col("ending.words")), F.lit(0)).cast("bigint")
+
+
 def plan(
     rows: DataFrame, levels: list[str], weights: Mapping[tuple[str, ...], float], total: int | None, max_epochs: int, seed: int
 ) -> DataFrame:
@@ -94,8 +100,14 @@ def plan(
     opened = over.groupBy(*levels).agg(first).select(*levels, F.col("first.bucket").alias("open_bucket"), "first.before")
     opened = store(opened, "open-buckets")
     last = ranked.join(broadcast_if_small(opened), levels).filter(F.col("bucket") == F.col("open_bucket"))
-    upto = F.col("before") + F.sum("n_tokens").over(Window.partitionBy(*levels).orderBy("rank"))
-    cut = last.withColumn("upto", upto).filter(F.col("upto") <= F.col("rest")).groupBy(*levels).agg(F.max("rank").alias("cut"))
+    # Equal rows have one place in the order: all are taken whole, or as many words of each.
+    last = last.groupBy(*levels, "rank", "rest", "before").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("n"))
+    last = last.withColumn("upto", F.col("before") + F.sum("tokens").over(Window.partitionBy(*levels).orderBy("rank")))
+    words = F.floor((F.col("rest") - F.col("upto") + F.col("tokens")) / F.col("n") + 1e-6)
+    cut = last.groupBy(*levels).agg(
+        F.max(F.when(F.col("upto") <= F.col("rest"), F.col("rank"))).alias("cut"),
+        F.min(F.when(F.col("upto") > F.col("rest"), F.struct("rank", words.alias("words")))).alias("ending"),
+    )
     return store(shared.join(opened, levels, "left").join(cut, levels, "left"), "mix-plan")
 
 
@@ -113,19 +125,22 @@ def mix(
     max_epochs: int = 4,
     seed: int = 42,
 ) -> DataFrame:
-    """``doc_id``, the levels, ``n_tokens`` (words) and ``times`` of every document that is taken at least once.
+    """``doc_id``, the levels, ``n_tokens`` (words), ``times`` and ``part`` of every document that is taken.
+
+    A document is taken whole ``times`` times, and the first ``part`` words of it once more.
 
     ``levels`` names the tree's levels from the root with their SQL expressions
     over ``docs``; a null value is the node ``unknown``. ``total`` is the budget in
     words, the corpus size if null; no document is taken more than ``max_epochs``
-    times. A leaf never exceeds its budget: its last epoch ends before the first
-    document that would. Documents without words are never taken. Equal rows
-    share their fate.
+    times. A leaf's last epoch ends within a document, where its budget does, so a
+    leaf with enough text misses it by less than a word, or a word for each of
+    several equal rows there, which share their fate. Documents without words are
+    never taken.
     """
     rows = store(_rows(docs, levels), "mix-rows")
     leaves = plan(rows, list(levels), weights, total, max_epochs, seed)
-    taken = rows.join(broadcast_if_small(leaves), list(levels)).withColumn("times", _times(seed))
-    return taken.filter("times > 0 AND n_tokens > 0").select("doc_id", *levels, "n_tokens", "times")
+    taken = rows.join(broadcast_if_small(leaves), list(levels)).withColumns({"times": _times(seed), "part": _part(seed)})
+    return taken.filter("times + part > 0 AND n_tokens > 0").select("doc_id", *levels, "n_tokens", "times", "part")
 
 
 def mixed_documents(
@@ -136,10 +151,19 @@ def mixed_documents(
     max_epochs: int = 4,
     seed: int = 42,
 ) -> DataFrame:
-    """The rows of ``docs`` that :func:`mix` takes, each as often as it is taken, with their own columns only."""
+    """The rows of ``docs`` that :func:`mix` takes, each as often as it is taken, with their own columns only.
+
+    Where a leaf's last epoch ends within a document, that row's ``text`` is cut after the words taken.
+    """
     leaves = plan(store(_rows(docs, levels).drop("doc_id"), "mix-rows"), list(levels), weights, total, max_epochs, seed)
     row = unused("row", docs.columns)
     named = [F.coalesce(F.expr(c).cast("string"), F.lit("unknown")).alias(n) for n, c in levels.items()]
     whole = docs.select(F.struct(*docs.columns).alias(row), F.xxhash64("doc_id", "text").alias("key"), *named)
     some = whole.filter(F.col(row)["text"].rlike(WORD)).join(broadcast_if_small(leaves), list(levels))
-    return some.select(row, F.explode(F.array_repeat(F.lit(0), _times(seed))).alias("time")).select(f"{row}.*")
+    # A copy is the number of words to keep; null keeps all.
+    copies = F.concat(F.array_repeat(F.lit(None).cast("bigint"), _times(seed)), F.array_repeat(_part(seed), (_part(seed) > 0).cast("int")))
+    each = some.select(row, F.explode(copies).alias("words"))
+    text = F.col(row)["text"]
+    start = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), 0), 1, F.col("words").cast("int")), "")
+    cut = F.when(F.col("words").isNull(), text).otherwise(start)
+    return each.select(*[cut.alias(c) if c == "text" else F.col(row)[c].alias(c) for c in docs.columns])
