@@ -119,7 +119,7 @@ def test_small_groups_are_judged_by_the_documents_of_large_ones(spark):
     place = {300: ("en", "small"), 301: ("rare", "small"), 302: ("en", "small"), 303: ("rare", "small")}
     rows = [(i, t, *place.get(i, ("en", "large"))) for i, t in enumerate([*clean, junk, junk])]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
-    assert {r.doc_id for r in quality.judge(docs, steps=1).collect() if not r.kept} == {302, 303}
+    assert {r.doc_id for r in quality.judge(docs).collect() if not r.kept} == {302, 303}
 
 
 def test_packing_loses_nothing(odd_docs, no_docs):
@@ -155,6 +155,45 @@ def test_best_fit_decreasing_matches_a_plain_search():
     assert sorted(i for r in rows for i in r) == list(range(300))
 
 
+def _plain_distances(x, chars):
+    """Squared distances by concentration steps in NumPy, from the same starts."""
+    floors, size = np.array(quality.FLOORS), x.shape[1]
+    spread = (np.quantile(x, 0.75, axis=0, method="inverted_cdf") - np.quantile(x, 0.25, axis=0, method="inverted_cdf")) / 1.35
+    far = lambda centre, precision: np.einsum("ni,ij,nj->n", x - centre, precision, x - centre)
+    ends = []
+    for guess in (np.ones(size), floors, np.hypot(spread, floors)):
+        centre, precision, before = np.quantile(x, 0.5, axis=0, method="inverted_cdf"), np.diag(guess**-2.0), np.inf
+        for _ in range(50):
+            d = far(centre, precision)
+            core = x[d <= np.quantile(d, 0.75, method="inverted_cdf")]
+            centre, cov = core.mean(axis=0), np.cov(core.T, bias=True) + np.diag(floors**2)
+            precision, now = np.linalg.inv(cov), np.linalg.slogdet(cov)[1]
+            if now >= before - 1e-9:
+                break
+            before = now
+        ends.append((now, centre, precision))
+    d = far(*min(ends, key=lambda e: e[0])[1:])
+    return d / max(1.0, np.quantile(d, 0.5, method="inverted_cdf") / quality._chi_square(0.0)) * chars / (chars + quality.CHANCE)
+
+
+def test_each_source_sets_its_own_limits(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    for source, spread in (("even", 0.02), ("varied", 0.5)):
+        for _ in range(300):
+            marks = int(60 * np.exp(spread * rng.normal()))
+            rows.append((len(rows), "en", source, int(rng.integers(380, 420)), 2000, 3, 0, 0, 20, marks, int(rng.integers(38, 43))))
+        rows.append((len(rows), "en", source, 400, 2000, 3, 0, 0, 20, 150, 40))  # the same document in both
+    counts = spark.createDataFrame(rows, "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in quality.COUNTS))
+    judged = {r.doc_id: r for r in quality.outliers(counts, settled=1e-9).collect()}
+    assert judged[300].outlier and not judged[601].outlier
+    for start in (0, 301):
+        part = np.array([r[3:] for r in rows[start : start + 301]], float)
+        column = dict(zip(quality.COUNTS, part.T))
+        x = np.array([np.log1p(100 * column[a] / (column[b] + quality.DAMPING)) for a, b, _ in quality.RATIOS] + [np.log(part[:, 1] / part[:, 0])]).T
+        assert [judged[start + i].distance for i in range(301)] == pytest.approx(_plain_distances(x, part[:, 1]), rel=1e-6)
+
+
 def test_leaks_with_replaced_words(spark, odd_docs, no_docs):
     rng = random.Random(7)
     item = random_text(rng, 15, 10**6).split()
@@ -190,6 +229,14 @@ def test_leaks_wherever_a_fifth_of_the_words_is_replaced(spark):
     assert [(r.position, r.agreeing) for r in decontamination.leaks(whole, benchmark).sort("doc_id").collect()] == [(0, 1), (2, 1)]
 
 
+def test_short_items_are_found_as_a_whole(spark):
+    items = ["alpha beta gamma", "one two three four five six", "alpha", "red green blue black white grey brown"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    texts = ["so alpha Beta gamma said", "alpha gamma beta", "x one two three four five six", "one two three four six", "red green blue black white grey brown"]
+    found = decontamination.leaks(frame(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.position) for r in found) == [(0, 0, 1), (2, 1, 1), (4, 3, 0)]
+
+
 def test_mix_hands_shortages_to_siblings_first(spark):
     leaves = spark.createDataFrame(
         [("x", "p", 10.0), ("x", "q", 1000.0), ("y", "p", 20.0), ("y", "q", 30.0), ("z", "p", 900.0)],
@@ -215,6 +262,21 @@ def test_mix_takes_budgets_in_epochs(spark, odd_docs, no_docs):
     assert mixing.mix(no_docs, LEVELS, {}).count() == 0
 
 
+def test_mix_ends_within_a_document_where_the_budget_does(spark):
+    rng = random.Random(4)
+    texts = [random_text(rng, rng.choice([1, 30, 3000])).replace(" ", " \n", 3) for _ in range(120)]
+    docs = frame(spark, texts).withColumn("source", F.concat(F.lit("s"), F.col("doc_id") % 3))
+    weights, total = {("en", "s0"): 2.0}, 20_003
+    taken = mixing.mix(docs, LEVELS, weights, total).collect()
+    assert all(0 <= r.part < r.n_tokens for r in taken) and sum(r.part > 0 for r in taken) <= 3
+    for leaf, share in (("s0", 0.5), ("s1", 0.25), ("s2", 0.25)):
+        assert 0 <= total * share - sum(r.n_tokens * r.times + r.part for r in taken if r.origin == leaf) < 1
+    copies = mixing.mixed_documents(docs, LEVELS, weights, total).collect()
+    want = Counter({(r.doc_id, texts[r.doc_id]): r.times for r in taken}) + Counter((r.doc_id, r.part) for r in taken if r.part)
+    got = Counter((r.doc_id, r.text if r.text == texts[r.doc_id] else len(r.text.split())) for r in copies)
+    assert got == want and all(texts[r.doc_id].startswith(r.text) for r in copies)
+
+
 def test_toxicity_learns_from_document_labels(spark, odd_docs, no_docs):
     rng = random.Random(9)
     texts = []

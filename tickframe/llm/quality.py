@@ -9,7 +9,7 @@ A document too far from its centre by Mahalanobis distance is rejected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -28,20 +28,23 @@ CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 WINDOW = 5
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_punctuation", "n_capitals")
 
-#: The outlier vector: each count as a percentage of another, and the least spread of its logarithm. Most texts
-#: have no repeats at all, yet one repeated line is no fault, so repeats get a wide one.
+#: The outlier vector: each count as a percentage of another, and what is added to the spread of its logarithm. It is
+#: little, so that the documents decide; but most texts have no repeats at all, which leaves those without a spread,
+#: yet one repeated line is no fault.
 RATIOS = (
-    ("n_symbols", "word_chars", 0.25),
-    ("n_punctuation", "word_chars", 0.25),
-    ("n_capitals", "word_chars", 0.25),
+    ("n_symbols", "word_chars", 0.05),
+    ("n_punctuation", "word_chars", 0.05),
+    ("n_capitals", "word_chars", 0.05),
     ("n_dup_lines", "n_lines", 1.0),
     ("n_repeat_words", "n_words", 1.0),
 )
 #: The last component is the logarithm of the mean word length.
-FLOORS = (*(f for *_, f in RATIOS), 0.25)
+FLOORS = (*(f for *_, f in RATIOS), 0.02)
 SIZE = len(RATIOS) + 1
 #: Added to each divisor, as a few characters or lines say little about a text.
 DAMPING = 50
+#: In a text of so many characters chance adds as much to the spread as documents differ; longer ones have less of it.
+CHANCE = 400
 
 
 def repeated_words(parts: list[bytes], window: int = WINDOW) -> int:
@@ -109,15 +112,20 @@ def _distance() -> Column:
     return sum(off[i] * off[j] * F.col("precision")[i * SIZE + j] for i in range(SIZE) for j in range(SIZE))
 
 
-def _estimates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """From the moments of groups to their centres and inverse covariances, widened by ``FLOORS``."""
-    for batch in batches:
-        out = []
-        for n, first, second in zip(batch["n"], batch["first"], batch["second"]):
-            centre = np.array(first) / n
-            spread = np.array(second).reshape(SIZE, SIZE) / n - np.outer(centre, centre)
-            out.append((centre, np.linalg.inv(spread + np.diag(np.square(FLOORS))).ravel()))
-        yield batch[["group"]].assign(centre=[c for c, _ in out], precision=[p for _, p in out])
+def _estimator(floors: Sequence[float]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A function from the moments of groups to their centres, inverse covariances and determinants, with ``floors`` added."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for n, first, second in zip(batch["n"], batch["first"], batch["second"]):
+                centre = np.array(first) / n
+                spread = np.array(second).reshape(SIZE, SIZE) / n - np.outer(centre, centre) + np.diag(np.square(floors))
+                out.append((centre, np.linalg.inv(spread).ravel(), np.linalg.slogdet(spread)[1]))
+            columns = dict(zip(("centre", "precision", "size"), map(list, zip(*out)))) if out else dict.fromkeys(("centre", "precision", "size"), [])
+            yield batch[["group", "start"]].assign(**columns)
+
+    return run
 
 
 def outliers(
@@ -125,18 +133,23 @@ def outliers(
     by: tuple[str, str] = ("lang", "source"),
     min_docs: int = 200,
     share: float = 0.75,
-    steps: int = 5,
+    settled: float = 0.01,
     limit: float = 5.0,
+    floors: Sequence[float] = FLOORS,
 ) -> DataFrame:
     """``counts`` with ``distance``, squared, from the centre of a row's group, and ``outlier``.
 
+    Short texts vary more by chance, so their distance counts for less.
+
     Groups are the values of ``by``; those under ``min_docs`` documents are
     judged by the estimate of their first column, or of all documents if that
     is small too. Every document counts towards all of these estimates, whichever
-    judges it. A null value is a value of its own. Starting at the medians,
-    each of ``steps`` concentration steps takes the ``share`` of every group
-    closest to its centre and estimates centre and covariance anew from sums
-    over all of these rows. Rows without words have no vector and a null distance.
+    judges it. A null value is a value of its own. From the medians, with three
+    guesses at the spread, each concentration step takes the ``share`` of every
+    group closest to its centre and estimates centre and covariance anew from sums
+    over all of these rows, until no logarithm of a determinant falls by more than
+    ``settled``. The start that ends with the least determinant counts. Rows
+    without words have no vector and a null distance.
     """
     ratio = [F.log1p(100.0 * F.col(a) / (F.col(b) + DAMPING)) for a, b, _ in RATIOS]
     length = F.log(F.greatest(F.col("word_chars"), F.lit(1)) / F.greatest(F.col("n_words"), F.lit(1)))
@@ -164,25 +177,37 @@ def outliers(
     placed = store(placed.drop("a", "b").withColumn("x", F.when(F.col("n_words") > 0, F.array(*ratio, length))), "vectors")
 
     vectors = placed.filter(F.col("x").isNotNull()).select(F.explode("shapes").alias("group"), "x")
-    middle = vectors.groupBy("group").agg(F.array(*[F.percentile_approx(F.col("x")[i], 0.5) for i in range(SIZE)]).alias("centre"))
-    unit = F.array(*[F.lit(float(i == j) / FLOORS[i] ** 2) for i in range(SIZE) for j in range(SIZE)])
-    estimate = broadcast_if_small(store(middle.withColumn("precision", unit), "centres"))
+    at = lambda q: F.array(*[F.percentile_approx(F.col("x")[i], q) for i in range(SIZE)])
+    middle = vectors.groupBy("group").agg(at(0.5).alias("centre"), at(0.25).alias("low"), at(0.75).alias("high"))
+    quarter = [(F.col("high")[i] - F.col("low")[i]) / 1.35 for i in range(SIZE)]
+    guesses = [[F.lit(1.0)] * SIZE, [F.lit(f) for f in floors], [F.sqrt(q * q + f * f) for q, f in zip(quarter, floors)]]
+    unit = [F.array(*[1 / (g[i] * g[i]) if i == j else F.lit(0.0) for i in range(SIZE) for j in range(SIZE)]) for g in guesses]
+    starts = middle.select("group", "centre", F.posexplode(F.array(*unit)).alias("start", "precision"))
+    estimate = store(starts.withColumn("size", F.lit(float("inf"))), "centres")
     second = F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(SIZE) for j in range(SIZE)])
-    for _ in range(steps):
-        far = vectors.join(estimate, "group").select("group", "x", _distance().alias("d"))
-        edge = far.groupBy("group").agg(F.percentile_approx("d", share, 1000).alias("edge"))
-        core = far.join(broadcast_if_small(store(edge, "edges")), "group").filter(F.col("d") <= F.col("edge"))
-        sums = core.groupBy("group").agg(
+    kind = vectors.schema["group"].dataType.simpleString()
+    schema = f"group {kind}, start int, centre array<double>, precision array<double>, size double"
+    falling = True
+    while falling:
+        far = vectors.join(broadcast_if_small(estimate), "group").select("group", "start", "x", _distance().alias("d"))
+        edge = far.groupBy("group", "start").agg(F.percentile_approx("d", share, 1000).alias("edge"))
+        core = far.join(broadcast_if_small(store(edge, "edges")), ["group", "start"]).filter(F.col("d") <= F.col("edge"))
+        sums = core.groupBy("group", "start").agg(
             F.count("*").alias("n"), F.array(*[F.sum(F.col("x")[i]) for i in range(SIZE)]).alias("first"), second.alias("second")
         )
-        kind = vectors.schema["group"].dataType.simpleString()
-        found = sums.mapInPandas(_estimates, f"group {kind}, centre array<double>, precision array<double>")
-        estimate = broadcast_if_small(store(found, "centres"))
+        found = store(sums.mapInPandas(_estimator(floors), schema), "centres")
+        before = estimate.select("group", "start", F.col("size").alias("before"))
+        falling = not found.join(before, ["group", "start"]).filter(F.col("size") < F.col("before") - settled).isEmpty()
+        estimate = found
+    least = estimate.groupBy("group").agg(F.min_by(F.struct("centre", "precision"), F.struct("size", "start")).alias("best"))
+    estimate = broadcast_if_small(store(least.select("group", "best.*"), "least-determinants"))
     # The core is narrower than the whole; the median distance tells by how much.
     far = vectors.join(estimate, "group").select("group", _distance().alias("d"))
     scale = far.groupBy("group").agg(F.greatest(F.percentile_approx("d", 0.5) / _chi_square(0.0), F.lit(1.0)).alias("scale"))
     estimate = broadcast_if_small(store(estimate.join(scale, "group"), "scaled-centres"))
-    judged = placed.join(estimate, "group", "left").withColumn("distance", _distance() / F.col("scale"))
+    judged = placed.join(estimate, "group", "left")
+    certain = F.col("word_chars") / (F.col("word_chars") + CHANCE)
+    judged = judged.withColumn("distance", _distance() / F.col("scale") * certain)
     return judged.withColumn("outlier", F.coalesce(F.col("distance") > _chi_square(limit), F.lit(False))).drop(
         "group", "shapes", "x", "centre", "precision", "scale"
     )
