@@ -137,10 +137,10 @@ def _forward(nodes: DataFrame, shape: Shape) -> tuple[list[DataFrame], DataFrame
 
 
 def _back(layers: list[DataFrame], roots: DataFrame, shape: Shape) -> DataFrame:
-    """The lowest layer's nodes with ``tree``, ``root`` and ``proof``, from the trees' roots ``tree, place, root, proof``."""
+    """The lowest layer's nodes with ``tree``, ``root`` and ``proof``, from the trees' stored roots ``tree, place, root, proof``."""
     for blocks in reversed(layers):
-        names = {"tree": "tree_", "place": "block_", "proof": "onward"}
-        above = broadcast_if_small(store(roots.withColumnsRenamed(names), "manifest-proofs"), 20_000)
+        roots = roots if blocks is layers[-1] else store(roots, "manifest-proofs")
+        above = broadcast_if_small(roots.withColumnsRenamed({"tree": "tree_", "place": "block_", "proof": "onward"}), 20_000)
         same = blocks["tree"].eqNullSafe(F.col("tree_")) & (blocks["block"] == F.col("block_"))
         roots = _proofs(blocks.join(above, same).drop("tree_", "block_"), shape)
     return roots
@@ -178,7 +178,7 @@ def _numbered(leaves: DataFrame, order: str) -> DataFrame:
     whole = Window.partitionBy("tree_")
     skipped = F.sum("n").over(whole.orderBy("part")) - F.col("n")
     parts = parts.select("tree_", "part", (skipped - F.col("first")).alias("shift"), F.sum("n").over(whole).alias("size"))
-    parts = broadcast_if_small(store(parts, "leaf-offsets"))
+    parts = broadcast_if_small(parts)
     spread = rows.join(parts, rows["tree"].eqNullSafe(F.col("tree_")) & (part == F.col("part")))
     rest = [c for c in leaves.columns if c != "tree"]
     return spread.select("tree", (F.col("row") + F.col("shift")).alias("place"), "size", *rest)
@@ -206,6 +206,6 @@ def manifest(rows: DataFrame, group: str, order: str, leaf: str, *keep: str, sha
     root = F.lit(top.digest if top else None).cast("string")
     proven = _back(upper, tops.select("tree", "place", F.col("digest").alias("root"), F.lit("").alias("proof")), shape)
     roots = proven.select(F.col("name").alias("tree"), F.lit(0).cast("bigint").alias("place"), F.col("digest").alias("root"), "proof")
-    done = _back(layers, roots, shape)
+    done = _back(layers, store(roots, "group-proofs"), shape)
     own = [F.col(n).alias(c) for c, n in names.items()]
     return done.select(*own, F.col("digest").alias(leaf), F.col("root").alias("group_root"), root.alias("root"), "proof")
