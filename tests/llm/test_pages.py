@@ -1,7 +1,10 @@
 """Archives and URL verdicts over small pages that the tests build."""
 
 import base64
+import gzip
 import hashlib
+import io
+import os
 
 import numpy as np
 import pytest
@@ -23,16 +26,54 @@ def test_archives_round_trip(spark):
     records = warc.records(_pages(spark, PAGES), "page_id", "url", F.col("html").cast("binary"))
     records.write.format("warc").option("fileBytes", 300).mode("append").save(path)
     back = spark.read.format("warc").load(path)
-    rows = {r.record_id: r for r in back.collect()}
-    assert len(rows) == 6 and {r.record_id for r in back.filter("record_type = 'revisit'").collect()} == {"3", "4", None}
-    assert rows["3"].refers_to == rows[None].refers_to == "1" and rows["4"].refers_to == "2"
+    number = lambda record: int(record.removeprefix("urn:page:") or 0) or None
+    rows = {number(r.record_id): r for r in back.collect()}
+    assert len(rows) == 6 and {number(r.record_id) for r in back.filter("record_type = 'revisit'").collect()} == {3, 4, None}
+    assert rows[3].refers_to == rows[None].refers_to == "urn:page:1" and rows[4].refers_to == "urn:page:2"
     for page, url, html in PAGES:
-        row, payload = rows[None if page is None else str(page)], (html or "").encode()
+        row, payload = rows[page], (html or "").encode()
         assert row.target_uri == url and row.payload_bytes == len(payload)
-        assert row.payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        assert row.payload_digest == "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert row.record_type == "revisit" or row.payload == payload
 
 
+URIS = ["http://a/x%20y", "http://a/x%20y%2Fz", "http://a/é?q=1#f", "http://a/ b", " http://a/\t", "<x>", ""]
+
+
+def test_addresses_are_stored_as_they_are():
+    for uri in URIS:
+        row = {"record_id": "urn:page:1", "record_type": "response", "target_uri": uri, "payload_digest": None, "refers_to": None}
+        plain = warc.record_bytes(row | {"payload": b"x", "payload_bytes": 1})
+        assert b"\r\nWARC-Record-ID: <urn:page:1>\r\n" in plain
+        if uri.strip() == uri:
+            assert f"\r\nWARC-Target-URI: {uri}\r\n".encode() in plain
+        (back,) = warc._Records(io.BytesIO(plain), {})
+        assert back == row | {"payload": b"x", "payload_bytes": 1}
+
+
+def test_archives_of_other_tools_are_read_unchanged():
+    plain = (
+        b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:7>\r\n"
+        b"WARC-Target-URI: http://a/x%20y%2Fz\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    )
+    for archive in (plain * 2, gzip.compress(plain) * 2):
+        rows = list(warc._Records(io.BytesIO(archive), {"record_type": {"resource"}}))
+        assert [(r["record_id"], r["target_uri"], r["payload"]) for r in rows] == [("urn:uuid:7", "http://a/x%20y%2Fz", b"hi")] * 2
+
+
+def test_unwanted_payloads_stay_packed():
+    row = {"record_id": "1", "record_type": "response", "target_uri": "u", "payload_digest": None, "refers_to": None, "payload_bytes": 1 << 20}
+    member = warc._member(warc.record_bytes(row | {"payload": os.urandom(1 << 20)}))
+    broken = member[: len(member) // 2] + bytes(len(member) - len(member) // 2)  # unpacking this payload would fail
+    wanted = warc._member(warc.record_bytes(row | {"record_id": "2", "payload": b"x"}))
+    (found,) = warc._Records(io.BytesIO(broken + wanted), {"record_id": {"2"}})
+    assert found["payload"] == b"x"
+
+
+def test_s3_addresses_of_spark_are_known():
+    assert [warc.location(f"{s}://b/k") for s in ("s3a", "s3n", "s3", "file")] == ["s3://b/k"] * 3 + ["file://b/k"]
+
+
 def test_rules_and_links(spark):
     link = '<a href="http://{}/x">'.format
     pages = _pages(

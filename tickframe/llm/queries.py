@@ -48,13 +48,13 @@ def archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc.records(pages, "page_id", "url", F.col("html").cast("binary")).write.format("warc").mode("append").save(path)
     back = spark.read.format("warc").load(path)
     kind = pages.schema["page_id"].dataType
-    own = F.col("record_type") == "response"
+    own, stored = F.col("record_type") == "response", F.substring_index("payload_digest", ":", -1)
     return back.select(
-        F.col("record_id").cast(kind).alias("page_id"),
+        warc.page_id(F.col("record_id")).cast(kind).alias("page_id"),
         F.when(own, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("bigint").alias("payload_bytes"),
-        F.when(own, warc.payload_digest(F.col("payload"))).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        F.when(own, warc.payload_digest(F.col("payload"))).otherwise(stored).alias("payload_digest"),
         "record_type",
-        F.col("refers_to").cast(kind).alias("refers_to"),
+        warc.page_id(F.col("refers_to")).cast(kind).alias("refers_to"),
         "target_uri",
     )
 

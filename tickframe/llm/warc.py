@@ -8,6 +8,7 @@ unpacked. Members of other archives, which lack the length, are unpacked to find
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 import zlib
@@ -30,6 +31,9 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from tickframe.operators.joins import broadcast_if_small
+from tickframe.storage import store
+
 #: Columns that are headers of a record, and those headers' names.
 HEADERS = {
     "record_id": "WARC-Record-ID",
@@ -43,6 +47,12 @@ ARROW = pa.schema([*((c, pa.string()) for c in HEADERS), ("payload_bytes", pa.in
 DATE = "1970-01-01T00:00:00Z"
 FILE_BYTES = 256 << 20
 BATCH_BYTES = 8 << 20
+#: What a header can't carry as it is: control characters, which could end it early, and blanks at its ends.
+UNFIT = re.compile(r"[\x00-\x1F\x7F]|^\x20|\x20$")
+#: Before the name of a header whose exact value is given percent-encoded, beside a fit version under its own name.
+EXACT = "X-Exact-"
+#: Headers whose values stand in angle brackets.
+BRACKETED = {"record_id", "refers_to"}
 #: Enough of a record to hold its headers in nearly every case.
 HEAD = 1 << 14
 
@@ -57,25 +67,46 @@ def _member(record: bytes) -> bytes:
     return head + body + struct.pack("<II", zlib.crc32(record), len(record) & 0xFFFFFFFF)
 
 
+def _header(column: str, value: str) -> list[str]:
+    """The header lines of a value: the value itself, or if it is unfit, an encoded one and what it stands for."""
+    name, form = HEADERS[column], "<{}>" if column in BRACKETED else "{}"
+    if not UNFIT.search(value):
+        return [f"{name}: {form.format(value)}"]
+    fit = UNFIT.sub(lambda m: quote(m[0]), value)
+    return [f"{name}: {form.format(fit)}", f"{EXACT}{name}: {quote(value)}"]
+
+
+def _value(column: str, fields: dict[str, str]) -> str | None:
+    """A header column's value from the fields of a record."""
+    name = HEADERS[column].lower()
+    if (exact := fields.get(EXACT.lower() + name)) is not None:
+        return unquote(exact)
+    value = fields.get(name)
+    if value and column in BRACKETED and value[0] == "<" and value[-1] == ">":
+        return value[1:-1]
+    return value
+
+
+def location(path: str) -> str:
+    """A folder's address as pyarrow knows it; Spark's names for S3 differ."""
+    return re.sub(r"^s3[an]://", "s3://", path)
+
+
 def record_bytes(row: dict) -> bytes:
     """One record as plain WARC 1.1. A revisit has the HTTP headers of its payload, with its length, but no payload."""
     payload = row["payload"] if row["record_type"] != "revisit" else None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Length: {row['payload_bytes'] or 0}\r\n\r\n".encode()
     lines = ["WARC/1.1", f"WARC-Date: {DATE}", "Content-Type: application/http;msgtype=response"]
-    # Line breaks and other control characters would end a header early.
-    lines += [f"{h}: {quote(row[c], safe=_SAFE)}" for c, h in HEADERS.items() if row[c] is not None]
+    lines += [line for c in HEADERS if row[c] is not None for line in _header(c, row[c])]
     if row["record_type"] == "revisit":
         lines.append("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
     lines.append(f"Content-Length: {len(http) + len(payload or b'')}")
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + http + (payload or b"") + b"\r\n\r\n"
 
 
-_SAFE = "".join(chr(c) for c in range(33, 127) if chr(c) != "%")
-
-
 def _fields(block: bytes) -> dict[str, str]:
     lines = [line.partition(b":") for line in block.split(b"\r\n")[1:]]
-    return {k.decode("latin-1").lower(): v.strip().decode("latin-1") for k, _, v in lines}
+    return {k.decode("utf-8", "replace").lower(): v.strip().decode("utf-8", "replace") for k, _, v in lines}
 
 
 class _Records:
@@ -131,7 +162,7 @@ class _Records:
     def _row(self, record: bytes) -> dict | None:
         """The record's header columns, or nothing if they don't fit the filters."""
         fields = _fields(record.partition(b"\r\n\r\n")[0])
-        row = {c: unquote(v) if (v := fields.get(h.lower())) is not None else None for c, h in HEADERS.items()}
+        row = {c: _value(c, fields) for c in HEADERS}
         return row if all(row[c] in values for c, values in self.wanted.items()) else None
 
     @staticmethod
@@ -157,7 +188,7 @@ class WarcReader(DataSourceReader):
     """Reads whole archive files; equality and ``IN`` filters on header columns are applied before payloads."""
 
     def __init__(self, options: dict):
-        self.path, self.split = options["path"], int(options.get("splitbytes", FILE_BYTES))
+        self.path, self.split = location(options["path"]), int(options.get("splitbytes", FILE_BYTES))
         self.wanted: dict[str, set] = {}
 
     def pushFilters(self, filters: list) -> Iterator:
@@ -205,7 +236,7 @@ class WarcWriter(DataSourceArrowWriter):
     """Writes archives of up to ``filebytes``. Readers see a write's files once its driver has listed them."""
 
     def __init__(self, options: dict):
-        self.path, self.limit = options["path"].rstrip("/"), int(options.get("filebytes", FILE_BYTES))
+        self.path, self.limit = location(options["path"]).rstrip("/"), int(options.get("filebytes", FILE_BYTES))
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> _Written:
         store, root = fs.FileSystem.from_uri(self.path)
@@ -261,25 +292,37 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(F.concat(*fives), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def record_id(page_id: Column) -> Column:
+    """The record id of a page."""
+    return F.concat(F.lit("urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")))
+
+
+def page_id(record_id: Column) -> Column:
+    """The page id, as text, in a record id that :func:`record_id` made; null if there is none."""
+    return F.nullif(F.substring(record_id, 10, 1 << 30), F.lit(""))
+
+
 def records(pages: DataFrame, page_id: str, url: str, payload: Column, min_bytes: int = 0) -> DataFrame:
     """``pages`` as archive records in which equal payloads of at least ``min_bytes`` are stored once.
 
     The row with the least ``page_id`` is the response, and the others revisit
     it. Rows that share this id are all responses, and a null id never leads
-    others. A null payload is an empty one. Record ids are the page ids.
+    others. A null payload is an empty one. Record ids are page ids after ``urn:page:``,
+    with nothing there for a null one; digests follow ``sha1:``.
     """
     rows = pages.select(F.col(page_id).alias("id"), F.col(url).alias("uri"), F.coalesce(payload, F.lit(b"")).alias("payload"))
     rows = rows.withColumn("digest", payload_digest(F.col("payload"))).withColumn("size", F.octet_length("payload").cast("bigint"))
     groups = rows.filter(F.col("size") >= min_bytes).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    repeated = groups.filter("n > 1").drop("n").withColumnRenamed("digest", "key")
-    marked = rows.join(repeated, rows["digest"] == repeated["key"], "left")
+    # Only digests and ids are exchanged to find the repeated payloads; the payloads stay where they are read.
+    repeated = store(groups.filter("n > 1").select(F.col("digest").alias("key"), "first"), "repeated-payloads")
+    marked = rows.join(broadcast_if_small(repeated), F.col("digest") == F.col("key"), "left")
     again = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("id"))
     return marked.select(
-        F.col("id").cast("string").alias("record_id"),
+        record_id(F.col("id")).alias("record_id"),
         F.when(again, "revisit").otherwise("response").alias("record_type"),
         F.col("uri").alias("target_uri"),
-        F.col("digest").alias("payload_digest"),
-        F.when(again, F.col("first").cast("string")).alias("refers_to"),
+        F.concat(F.lit("sha1:"), "digest").alias("payload_digest"),
+        F.when(again, record_id(F.col("first"))).alias("refers_to"),
         F.col("size").alias("payload_bytes"),
         F.when(~again, F.col("payload")).alias("payload"),
     )
