@@ -295,6 +295,17 @@ def test_toxicity_learns_from_document_labels(spark, odd_docs, no_docs):
     assert toxicity.score(no_docs, toxicity.train(no_docs, labels, F.lit(True))).count() == 0
 
 
+def test_long_clean_texts_are_not_toxic_for_their_length():
+    """Weak signs in many sentences don't add up; one clear sentence is still found."""
+    scorer = toxicity.SentenceScorer({b"": -6.0, b"^faint$": 1.5, b"^nastyword$": 9.0})  # made up for the test
+    clean = ["some plain words here.", "a faint sign."] * 1000
+    score, _ = scorer.document("\n".join(clean).encode())
+    assert 0 < score < 0.3 and scorer.document(b"plain words")[0] == scorer.document(None)[0] == 0
+    clean[700] = "that nastyword again."
+    score, each = scorer.document("\n".join(clean).encode())
+    assert score > 0.9 and int(np.argmax(each)) == 700
+
+
 def test_word_pieces_match_a_plain_longest_match(odd_docs, no_docs):
     rng = random.Random(10)
 

@@ -4,7 +4,8 @@ Labels belong to documents, but a few sentences make a document toxic. Every
 sentence gets a probability from the character sequences of its words, and a
 document is toxic unless none of its sentences is (noisy-or). Training fits the
 sentence model through that rule, so it learns from document labels alone and
-can then point at the sentences.
+can then point at the sentences. Small chances don't add up, so a long text isn't
+toxic for its length.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ SENTENCE = re.compile(rb"\n|(?<=[.!?])[\x20\t]")
 EDGES = b".,;:!?\"'()[]"
 #: Word scores remembered in a task; beyond that the memory starts afresh.
 REMEMBERED = 500_000
+#: Sentences less likely toxic than this don't add up within a document; only the likeliest of them counts.
+FAINT = 0.1
 
 
 def features(word: bytes) -> list[bytes]:
@@ -59,32 +62,37 @@ def _telling(docs: list[list[set[bytes]]], toxic: np.ndarray, size: int, min_doc
     return {f: i for i, f in enumerate(sorted(clear, key=lambda f: (-clear[f], f))[:size])}
 
 
-def _fit(texts: list[bytes], toxic: np.ndarray, size: int, min_docs: int, least: float, steps: int, shrink: float) -> dict[bytes, float]:
+def _fit(texts: list[bytes], toxic: np.ndarray, size: int, min_docs: int, least: float, steps: int, shrink: float, caution: float) -> dict[bytes, float]:
     """Weights of the telling features, with the constant under ``b""``."""
     docs = [[set(words(s.lower())) for s in sentences(t)] for t in texts]
     chosen = _telling(docs, toxic, size, min_docs, least)
     of_word = {w: [f for f in features(w) if f in chosen] for w in {w for d in docs for s in d for w in s}}
-    # One entry for each chosen feature of each sentence.
+    # One entry for each chosen feature of each sentence; sentences without any can't be toxic.
     entries, sentence_doc = [], []
     for i, d in enumerate(docs):
         for s in d:
-            entries += [(len(sentence_doc), chosen[f]) for f in {f for w in s for f in of_word[w]}]
-            sentence_doc.append(i)
+            if found := {f for w in s for f in of_word[w]}:
+                entries += [(len(sentence_doc), chosen[f]) for f in found]
+                sentence_doc.append(i)
     row, col = np.array(entries, np.int64).reshape(-1, 2).T
     doc, n = np.array(sentence_doc, np.int64), len(sentence_doc)
-    weight, constant = np.zeros(len(chosen)), -5.0
-    speed, constant_speed = np.full(len(chosen), 1e-8), 1e-8
+    weight, speed = np.zeros(len(chosen)), np.full(len(chosen), 1e-8)
+    # The constant of all sentences, and the chance that a document is called toxic for no sentence of it.
+    shared, shared_speed = np.array([-5.0, -5.0]), np.full(2, 1e-8)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(constant + np.bincount(row, weight[col], n), -30, 30)))
-        none = np.exp(np.bincount(doc, np.log1p(-p + 1e-15), len(docs)))
-        # The slope of the log-likelihood in a sentence's logit: p * none / (1 - none) if toxic, else -p.
-        slope = np.where(toxic[doc] > 0, p * none[doc] / np.maximum(1 - none[doc], 1e-12), -p)
+        p = 1 / (1 + np.exp(-np.clip(shared[0] + np.bincount(row, weight[col], n), -30, 30)))
+        other = 1 / (1 + np.exp(-shared[1]))
+        none = (1 - other) * np.exp(np.bincount(doc, np.log1p(-p + 1e-15), len(docs)))
+        # The slope of the log-likelihood in the logit of a cause p: p * none / (1 - none) if toxic, else -p.
+        pull = np.where(toxic > 0, none / np.maximum(1 - none, 1e-12), -caution)
+        slope = p * pull[doc]
         step = np.bincount(col, slope[row], len(chosen)) - shrink * weight
         speed += step**2
         weight += 0.5 * step / np.sqrt(speed)
-        constant_speed += slope.sum() ** 2
-        constant += 0.5 * slope.sum() / constant_speed**0.5
-    return {b"": float(constant)} | {f: float(weight[i]) for f, i in chosen.items() if abs(weight[i]) > 1e-3}
+        step = np.array([slope.sum(), other * pull.sum()])
+        shared_speed += step**2
+        shared += 0.5 * step / np.sqrt(shared_speed)
+    return {b"": float(shared[0])} | {f: float(weight[i]) for f, i in chosen.items() if abs(weight[i]) > 1e-3}
 
 
 def train(
@@ -97,13 +105,15 @@ def train(
     least: float = 5.0,
     steps: int = 150,
     shrink: float = 1.0,
+    caution: float = 3.0,
 ) -> dict[bytes, float]:
     """Fit the sentence model on about ``sample`` labelled documents, drawn by a hash of the id.
 
     ``labels`` has ``doc_id`` and ``toxic``; only rows where ``usable`` holds and
     ``toxic`` isn't null count. One task fits the model, which has at most
     ``size`` features, each met ``min_docs`` times or more in toxic documents and
-    ``least`` standard deviations more often than if toxicity didn't matter. Without any labels every sentence scores alike.
+    ``least`` standard deviations more often than if toxicity didn't matter. Sentences of clean documents weigh ``caution`` times as much
+    as those of toxic ones. Without any labels every sentence scores 0.
     """
     rated = labels.filter(usable & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, sample / max(1, rated.count()))
@@ -112,7 +122,7 @@ def train(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, pa.schema([("text", pa.binary()), ("toxic", pa.int32())]))
-        weights = _fit(table["text"].to_pylist(), table["toxic"].to_numpy(), size, min_docs, least, steps, shrink)
+        weights = _fit(table["text"].to_pylist(), table["toxic"].to_numpy(), size, min_docs, least, steps, shrink, caution)
         yield pa.RecordBatch.from_arrays([pa.array(weights, pa.binary()), pa.array(weights.values(), pa.float64())], ["f", "w"])
 
     one = texts.select("text", F.col("toxic").cast("int").alias("toxic")).repartition(1)
@@ -139,15 +149,17 @@ class SentenceScorer:
         self.weights, self.hits = weights, _Hits(weights)
 
     def sentence(self, sentence: bytes) -> float:
-        """Probability that a sentence is toxic."""
+        """Probability that a sentence is toxic; 0 without any telling feature, so that length alone adds nothing."""
         found = {f for hits in map(self.hits.__getitem__, words(sentence.lower())) if hits for f in hits}
+        if not found:
+            return 0.0
         logit = self.weights.get(b"", 0.0) + sum(self.weights[f] for f in sorted(found))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, logit))))
 
     def document(self, text: bytes | None) -> tuple[float, list[float]]:
         """Probability that a document is toxic, and that of each of its sentences."""
         found = [self.sentence(s) for s in sentences(text)]
-        return 1 - math.prod(1 - p for p in found), found
+        return max(max(found, default=0.0), 1 - math.prod(1 - p for p in found if p >= FAINT)), found
 
 
 def score(docs: DataFrame, weights: dict[bytes, float], offending: float = 0.3) -> DataFrame:
