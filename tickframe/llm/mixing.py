@@ -61,6 +61,11 @@ def _bucket(rank: Column) -> Column:
     return F.floor((rank.cast("double") / 2.0**64 + 0.5) * F.col("buckets"))
 
 
+def _place(copy: str, seed: int) -> Column:
+    """Where a copy stands in the seeded order of its epoch."""
+    return F.xxhash64("key", F.lit(seed), copy)
+
+
 def _times(seed: int) -> Column:
     """How often a row that has its leaf's plan is taken: once for each full epoch, and once if it is in the last, open one."""
     rank = _rank(seed)
@@ -154,6 +159,7 @@ def mixed_documents(
     """The rows of ``docs`` that :func:`mix` takes, each as often as it is taken, with their own columns only.
 
     Where a leaf's last epoch ends within a document, that row's ``text`` is cut after the words taken.
+    Copies don't stay side by side: they are dealt out over all partitions, each in a random order of its own.
     """
     leaves = plan(store(_rows(docs, levels).drop("doc_id"), "mix-rows"), list(levels), weights, total, max_epochs, seed)
     row = unused("row", docs.columns)
@@ -162,7 +168,8 @@ def mixed_documents(
     some = whole.filter(F.col(row)["text"].rlike(WORD)).join(broadcast_if_small(leaves), list(levels))
     # A copy is the number of words to keep; null keeps all.
     copies = F.concat(F.array_repeat(F.lit(None).cast("bigint"), _times(seed)), F.array_repeat(_part(seed), (_part(seed) > 0).cast("int")))
-    each = some.select(row, F.explode(copies).alias("words"))
+    each = some.select(row, "key", F.posexplode(copies).alias("copy", "words"))
+    each = each.hint("rebalance").sortWithinPartitions(_place("copy", seed))
     text = F.col(row)["text"]
     start = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), 0), 1, F.col("words").cast("int")), "")
     cut = F.when(F.col("words").isNull(), text).otherwise(start)

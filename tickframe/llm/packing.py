@@ -3,12 +3,13 @@
 Documents are packed as they are read, in pools of bounded size, without a
 shuffle. Within a pool the longest piece goes first, each into the row whose
 free space it fills best; a segment tree over the free spaces finds that row.
+Copies of a document are packed apart from each other.
 """
 
 from __future__ import annotations
 
 import base64
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Copies of a document in one pool that never share a matrix; further ones may.
+APART = 16
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -82,7 +85,8 @@ def pack(docs: DataFrame, ranks: bytes, length: int = 2048, height: int = 64, po
 
     Every text ends with the first id above the vocabulary, which also pads rows;
     a null or empty text is that id alone. A document longer than a row is split
-    into pieces, none of which is lost. Returns for each matrix
+    into pieces, none of which is lost. Up to 16 rows of a pool with the same
+    ``doc_id`` (or text, if that is null) go to different matrices. Returns for each matrix
 
     * ``matrix_id``, ``n_rows`` and ``length``;
     * ``ids``, the matrix row by row as little-endian 32-bit integers;
@@ -115,14 +119,17 @@ def pack(docs: DataFrame, ranks: bytes, length: int = 2048, height: int = 64, po
             "doc_offsets": [o[1] for o in owners],
         }
 
-    def packed(first: int, pieces: list[np.ndarray], names: list[tuple]) -> Iterator[dict]:
-        rows = best_fit_decreasing([len(p) for p in pieces], length)
-        for i, at in enumerate(range(0, len(rows), height)):
-            yield matrix(first + i, rows[at : at + height], pieces, names)
+    def packed(pool: dict[int, tuple[list[np.ndarray], list[tuple]]], first: int) -> Iterator[dict]:
+        for pieces, names in pool.values():
+            rows = best_fit_decreasing([len(p) for p in pieces], length)
+            for at in range(0, len(rows), height):
+                yield matrix(first, rows[at : at + height], pieces, names)
+                first += 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, number = encoding(ranks), TaskContext.get().partitionId() << 33
-        pieces, names, held, schema = [], [], 0, None
+        # Pieces and their names, by how many copies of the document came before.
+        pool, seen, held, schema = defaultdict(lambda: ([], [])), Counter(), 0, None
         for batch in batches:
             schema = pa.schema(
                 [
@@ -133,15 +140,20 @@ def pack(docs: DataFrame, ranks: bytes, length: int = 2048, height: int = 64, po
             )
             for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
                 ids = np.append(coder.encode_to_numpy(text or "", disallowed_special=()), coder.n_vocab).astype("<i4")
+                owner = hash(text) if doc is None else doc
+                pieces, names = pool[seen[owner] % APART]
+                seen[owner] += 1
                 pieces += [ids[at : at + length] for at in range(0, len(ids), length)]
                 names += [(doc, at) for at in range(0, len(ids), length)]
                 held += len(ids)
                 if held >= pool_tokens:
-                    for row in packed(number, pieces, names):
+                    for row in packed(pool, number):
                         yield pa.RecordBatch.from_pylist([row], schema)
                         number += 1
-                    pieces, names, held = [], [], 0
-        for row in packed(number, pieces, names):
+                    pool.clear()
+                    seen.clear()
+                    held = 0
+        for row in packed(pool, number):
             yield pa.RecordBatch.from_pylist([row], schema)
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
