@@ -85,22 +85,26 @@ def _rows_of(matrix):
     return rows
 
 
-def test_pipeline_packs_what_its_stages_keep(spark, tables):
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
-    columns, texts = docs.columns, {}
-    for r in docs.collect():
-        texts.setdefault(r.doc_id, set()).add(r.text)
+def test_pipeline_packs_what_its_stages_keep(spark, tables, monkeypatch):
+    source, given = spark.read.parquet(f"{tables}/documents.parquet"), {}
+
+    def watched(name, stage):
+        def call(spark, docs, tables_dir):
+            given[name] = docs
+            return stage(spark, docs, tables_dir)
+
+        return name, call
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s) for s in corpus_pipeline.STAGES])
     packed = corpus_pipeline.run(spark, tables).collect()
+    assert list(given) == ["quality", "near_duplicates", "benchmark_leaks", "mix", "pack"]
+    assert all(docs.columns == source.columns for docs in given.values())
+    kept = [{r.doc_id for r in docs.select("doc_id").collect()} for docs in given.values()]
+    assert all(later <= earlier for earlier, later in zip(kept, kept[1:]))
     owners = {doc for m in packed for doc in m.doc_ids if doc is not None}
-    assert owners and owners <= set(texts)
+    assert owners and owners == kept[-1] - {None}
     for m in packed:
-        ids = np.frombuffer(m.ids, "<i4")
-        assert len(ids) == m.n_rows * m.length == m.segment_ends[-1]
-    for name, stage in corpus_pipeline.STAGES[:-1]:
-        kept = stage(spark, docs, tables)
-        assert kept.columns == columns, name
-        docs = spark.createDataFrame(kept.collect(), docs.schema)
-    assert owners == {r.doc_id for r in docs.collect() if r.doc_id is not None}
+        assert len(np.frombuffer(m.ids, "<i4")) == m.n_rows * m.length == m.segment_ends[-1]
 
 
 def test_pipeline_bears_tables_without_rows(spark, tables):
