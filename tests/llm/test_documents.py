@@ -96,6 +96,25 @@ def test_language_model_walk_sums_to_one(spark):
     assert got[7] == pytest.approx(math.log10(start * after_a["\n"]))
 
 
+def test_language_model_merges_blocks_on_the_way(spark, odd_docs, no_docs):
+    rng = random.Random(8)
+    docs = frame(spark, [*(random_text(rng, 30, 50) for _ in range(80)), None, ""])
+    score = lambda **sizes: {r.doc_id: r for r in language_model.score(docs, fold("doc_id", 5) == 1, order=3, **sizes).collect()}
+    whole, merged = score(), score(block_bytes=500, most_rows=4)
+    assert len(whole) == len(merged) == 82
+    for i, r in whole.items():
+        assert merged[i][:5] == r[:5] and merged[i][5:] == pytest.approx(r[5:])
+    clashing = odd_docs.withColumns({"block": F.lit("x"), "held_out": F.lit(None), "shard": F.lit(1)})
+    assert language_model.score(clashing, fold("doc_id", 5) == 1).count() == odd_docs.count()
+    assert language_model.score(no_docs, fold("doc_id", 5) == 1).count() == 0
+
+
+@pytest.mark.parametrize("blocks", [1, 5, 4096, 4097, 10**6, 10**7, 10**9])
+def test_rows_of_a_block_stay_bounded(blocks):
+    levels, fan = language_model._routes(blocks, 4096)
+    assert fan <= 4096 and fan**levels >= blocks and levels <= 3
+
+
 def test_text_counts():
     text = "a b c d e x a b c d e\n#1 é|\nsame line\n\nsame line".encode()
     assert quality.describe(text)[:5] == (17, 31, 2, 1, 10)

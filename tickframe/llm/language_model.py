@@ -11,6 +11,11 @@ in training documents, to the task that adds up this n-gram's counts, and gets
 the corpus count back. These are all the states and arcs that the block's own
 texts can reach. The n-grams travel as sorted arrays of hashes, so the answer is
 just an array of counts in the same order.
+
+With very many blocks, a row for each pair of block and task would hold next to
+nothing. The hashes are then split in levels, like the digits of a number: a task
+merges what a group of blocks has for one range, and sends that on to the parts of
+the range. So the rows grow in proportion to the text.
 """
 
 from __future__ import annotations
@@ -29,6 +34,9 @@ END = b"\n"
 #: Part of every known word's count that goes to unknown words, which are one class.
 DISCOUNT = 0.7
 START_HASH = np.uint64(0)
+#: What goes to the tasks that add up n-grams, and what comes back.
+SLICES = "shard bigint, sender bigint, grams array<binary>, counts array<binary>"
+ANSWERS = "shard bigint, sender bigint, sizes array<bigint>, counts array<binary>, tokens bigint, distinct bigint"
 
 
 class _Hashes(dict):
@@ -120,58 +128,128 @@ def _unpacked(packed: bytes, number: int) -> np.ndarray:
     return np.frombuffer(packed, f"u{len(packed) // number}").astype(np.int64) if number else np.empty(0, np.int64)
 
 
-def _send(order: int, shards: int):
-    edges = [np.uint64(i * (1 << 64) // shards) for i in range(1, shards)]
+def _cuts(grams: np.ndarray, shard: int, level: int, fan: int) -> list[int]:
+    """Where sorted hashes of one shard are cut into the ``fan`` shards of the next level."""
+    edges = [np.uint64(((shard * fan + i) << 64) // fan ** (level + 1)) for i in range(1, fan)]
+    return [0, *np.searchsorted(grams, np.array(edges, np.uint64)).tolist(), len(grams)]
+
+
+def _slices(sender: int, shard: int, level: int, fan: int, grams: list[np.ndarray], counts: list[np.ndarray]) -> pa.Table:
+    """One row for each shard of the next level, with the part of every order's n-grams that belongs there."""
+    cuts = [_cuts(g, shard, level, fan) for g in grams]
+    part = lambda arrays, i: [a[c[i] : c[i + 1]] for a, c in zip(arrays, cuts)]
+    return pa.table(
+        {
+            "shard": pa.array(range(shard * fan, shard * fan + fan), pa.int64()),
+            "sender": pa.array([sender] * fan, pa.int64()),
+            "grams": pa.array([[p.tobytes() for p in part(grams, i)] for i in range(fan)], pa.list_(pa.binary())),
+            "counts": pa.array([[_packed(p) for p in part(counts, i)] for i in range(fan)], pa.list_(pa.binary())),
+        }
+    )
+
 
+def _send(order: int, fan: int):
     def run(key: tuple, table: pa.Table) -> pa.Table:
         block = Block(table["text"].to_pylist(), order)
         counts = block.training_counts(table["held_out"].to_numpy(zero_copy_only=False))
-        cuts = [[0, *np.searchsorted(d, np.array(edges, np.uint64)), len(d)] for d in block.distinct]
-        part = lambda arrays, i: [a[c[i] : c[i + 1]] for a, c in zip(arrays, cuts)]
-        return pa.table(
-            {
-                "shard": pa.array(range(shards), pa.int64()),
-                "block": pa.array([key[0].as_py()] * shards, pa.int64()),
-                "grams": pa.array([[p.tobytes() for p in part(block.distinct, i)] for i in range(shards)], pa.list_(pa.binary())),
-                "counts": pa.array([[_packed(p) for p in part(counts, i)] for i in range(shards)], pa.list_(pa.binary())),
-            }
-        )
+        return _slices(key[0].as_py(), 0, 0, fan, block.distinct, counts)
 
     return run
 
 
-def _add_up(key: tuple, table: pa.Table) -> pa.Table:
-    """Replace each block's counts by those of the corpus; with the training tokens and distinct words of this shard."""
-    grams, counts = table["grams"].to_pylist(), table["counts"].to_pylist()
-    answers, totals = [[] for _ in grams], []
-    for n in range(len(grams[0])):
-        own = [np.frombuffer(g[n], np.uint64) for g in grams]
-        distinct, at = np.unique(np.concatenate(own), return_inverse=True)
-        total = np.zeros(len(distinct), np.int64)
-        np.add.at(total, at, np.concatenate([_unpacked(c[n], len(g)) for c, g in zip(counts, own)]))
-        for answer, part in zip(answers, np.split(total[at], np.cumsum([len(g) for g in own])[:-1])):
-            answer.append((len(part), _packed(part)))
-        totals.append(total)
-    size = len(grams)
+class _Merged:
+    """The distinct n-grams of one order from several senders, and where each sender's own ones are among them."""
+
+    def __init__(self, table: pa.Table, n: int):
+        own = [np.frombuffer(g[n], np.uint64) for g in table["grams"].to_pylist()]
+        self.sizes = [len(g) for g in own]
+        self.distinct, self.at = np.unique(np.concatenate(own), return_inverse=True)
+
+    def added(self, table: pa.Table, n: int) -> np.ndarray:
+        total = np.zeros(len(self.distinct), np.int64)
+        counts = [_unpacked(c[n], size) for c, size in zip(table["counts"].to_pylist(), self.sizes)]
+        np.add.at(total, self.at, np.concatenate(counts))
+        return total
+
+    def shared_out(self, total: np.ndarray) -> list[np.ndarray]:
+        return np.split(total[self.at], np.cumsum(self.sizes)[:-1])
+
+
+def _orders(table: pa.Table) -> range:
+    return range(len(table["grams"][0]))
+
+
+def _pass_on(level: int, fan: int):
+    """Merge what several senders have for a shard, and cut it for the shards of the next level."""
+
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        merged = [_Merged(table, n) for n in _orders(table)]
+        counts = [m.added(table, n) for n, m in enumerate(merged)]
+        return _slices(key[1].as_py(), key[0].as_py(), level, fan, [m.distinct for m in merged], counts)
+
+    return run
+
+
+def _answers(table: pa.Table, merged: list[_Merged], totals: list[np.ndarray], tokens: int, distinct: int) -> pa.Table:
+    parts = list(zip(*(m.shared_out(t) for m, t in zip(merged, totals))))
     return pa.table(
         {
             "shard": table["shard"],
-            "block": table["block"],
-            "sizes": pa.array([[n for n, _ in a] for a in answers], pa.list_(pa.int64())),
-            "counts": pa.array([[c for _, c in a] for a in answers], pa.list_(pa.binary())),
-            "tokens": pa.array([int(totals[0].sum())] * size, pa.int64()),
-            "distinct": pa.array([int((totals[0] > 0).sum())] * size, pa.int64()),
+            "sender": table["sender"],
+            "sizes": pa.array([[len(p) for p in ps] for ps in parts], pa.list_(pa.int64())),
+            "counts": pa.array([[_packed(p) for p in ps] for ps in parts], pa.list_(pa.binary())),
+            "tokens": pa.array([tokens] * len(parts), pa.int64()),
+            "distinct": pa.array([distinct] * len(parts), pa.int64()),
         }
     )
 
 
+def _add_up(key: tuple, table: pa.Table) -> pa.Table:
+    """Replace each sender's counts by those of the corpus; with the training tokens and distinct words of this shard."""
+    merged = [_Merged(table, n) for n in _orders(table)]
+    totals = [m.added(table, n) for n, m in enumerate(merged)]
+    return _answers(table, merged, totals, int(totals[0].sum()), int((totals[0] > 0).sum()))
+
+
+def _joined(answers: pa.Table) -> tuple[list[np.ndarray], int, int]:
+    """The counts of all shards in the order of their n-grams, the training tokens and the distinct words."""
+    answers = answers.sort_by("shard")
+    parts = list(zip(answers["counts"].to_pylist(), answers["sizes"].to_pylist()))
+    counts = [np.concatenate([_unpacked(c[n], sizes[n]) for c, sizes in parts]) for n in range(len(parts[0][1]))]
+    return counts, *(int(np.sum(answers[c].to_numpy())) for c in ("tokens", "distinct"))
+
+
+def _hand_back(table: pa.Table, answers: pa.Table) -> pa.Table:
+    """Deal the corpus counts of merged n-grams out to those who sent them."""
+    return _answers(table, [_Merged(table, n) for n in _orders(table)], *_joined(answers))
+
+
+def _routes(blocks: int, most: int) -> tuple[int, int]:
+    """Levels of shards between blocks and corpus counts, and the rows that each sender has at a level, ``most`` at most."""
+    levels = 1
+    while most**levels < blocks:
+        levels += 1
+    fan = int(blocks ** (1 / levels))
+    return levels, fan if fan**levels >= blocks else fan + 1
+
+
+def _corpus_counts(sent: DataFrame, levels: int, fan: int) -> DataFrame:
+    """Answer the rows of all blocks, merging those of up to ``fan`` senders at each level."""
+    group = F.floor(F.col("sender") / fan).alias("group")
+    passed = [sent]
+    for level in range(1, levels):
+        passed.append(passed[-1].groupBy("shard", group).applyInArrow(_pass_on(level, fan), SLICES))
+    answers = passed.pop().groupBy("shard").applyInArrow(_add_up, ANSWERS)
+    while passed:
+        back = answers.groupBy(F.floor(F.col("shard") / fan).alias("shard"), F.col("sender").alias("group"))
+        answers = passed.pop().groupBy("shard", group).cogroup(back).applyInArrow(_hand_back, ANSWERS)
+    return answers
+
+
 def _score(order: int, prior: float):
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("shard")
         block = Block(texts["text"].to_pylist(), order)
-        parts = list(zip(answers["counts"].to_pylist(), answers["sizes"].to_pylist()))
-        counts = [np.concatenate([_unpacked(c[n], sizes[n]) for c, sizes in parts]) for n in range(order)]
-        tokens, distinct = (int(np.sum(answers[c].to_numpy())) for c in ("tokens", "distinct"))
+        counts, tokens, distinct = _joined(answers)
         end = int(counts[0][np.searchsorted(block.distinct[0], np.uint64(xxhash.xxh64_intdigest(END)))])
         scores = Automaton(block, counts, tokens, distinct, end, prior).walk()
         first = np.cumsum(block.lengths) - block.lengths
@@ -192,7 +270,14 @@ def _score(order: int, prior: float):
     return run
 
 
-def score(docs: DataFrame, held_out: Column, order: int = 2, prior: float = 500.0, block_bytes: int = 8 << 20) -> DataFrame:
+def score(
+    docs: DataFrame,
+    held_out: Column,
+    order: int = 2,
+    prior: float = 500.0,
+    block_bytes: int = 8 << 20,
+    most_rows: int = 4096,
+) -> DataFrame:
     """Score every document of ``docs``, learning from those for which ``held_out`` is false or null.
 
     ``score`` is the text's log10-probability under the automaton with contexts
@@ -203,8 +288,12 @@ def score(docs: DataFrame, held_out: Column, order: int = 2, prior: float = 500.
     ``prior`` is how often a context must occur for its own counts to weigh as much
     as the shorter context's.
     ``block_bytes`` of text are held in a task at a time; a longer single text is
-    a block of its own size. Answers number the square of the blocks, so let
-    blocks grow with very large corpora.
+    a block of its own size. A block exchanges up to ``most_rows`` rows, however
+    many blocks there are: beyond that number, blocks are merged on the way.
+
+    Rows with equal ids are scored one by one. A null id is in no fold of a hash
+    of ids, so its text is learnt from. Other columns are left out, and an empty
+    table gives an empty result.
     """
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
     blocks = 1 + size // block_bytes
@@ -214,16 +303,12 @@ def score(docs: DataFrame, held_out: Column, order: int = 2, prior: float = 500.
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
     )
-    sent = dealt.groupBy("block").applyInArrow(
-        _send(order, blocks), "shard bigint, block bigint, grams array<binary>, counts array<binary>"
-    )
-    answers = sent.groupBy("shard").applyInArrow(
-        _add_up, "shard bigint, block bigint, sizes array<bigint>, counts array<binary>, tokens bigint, distinct bigint"
-    )
+    levels, fan = _routes(blocks, most_rows)
+    answers = _corpus_counts(dealt.groupBy("block").applyInArrow(_send(order, fan), SLICES), levels, fan)
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (
         dealt.groupBy("block")
-        .cogroup(answers.groupBy("block"))
+        .cogroup(answers.groupBy(F.col("sender").alias("block")))
         .applyInArrow(
             _score(order, prior),
             f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
