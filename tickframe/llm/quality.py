@@ -10,6 +10,7 @@ A document too far from its centre by Mahalanobis distance is rejected.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -147,8 +148,8 @@ def outliers(
     judges it. A null value is a value of its own. From the medians, with three
     guesses at the spread, each concentration step takes the ``share`` of every
     group closest to its centre and estimates centre and covariance anew from sums
-    over all of these rows, until no logarithm of a determinant falls by more than
-    ``settled``. The start that ends with the least determinant counts. Rows
+    over all of these rows, until the logarithm of its determinant falls by no more
+    than ``settled``. The start that ends with the least determinant counts. Rows
     without words have no vector and a null distance.
     """
     ratio = [F.log1p(100.0 * F.col(a) / (F.col(b) + DAMPING)) for a, b, _ in RATIOS]
@@ -187,18 +188,21 @@ def outliers(
     second = F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(SIZE) for j in range(SIZE)])
     kind = vectors.schema["group"].dataType.simpleString()
     schema = f"group {kind}, start int, centre array<double>, precision array<double>, size double"
-    falling = True
-    while falling:
-        far = vectors.join(broadcast_if_small(estimate), "group").select("group", "start", "x", _distance().alias("d"))
+    ended, falling = [], estimate
+    while not falling.isEmpty():
+        far = vectors.join(broadcast_if_small(falling), "group").select("group", "start", "x", _distance().alias("d"))
         edge = far.groupBy("group", "start").agg(F.percentile_approx("d", share, 1000).alias("edge"))
         core = far.join(broadcast_if_small(store(edge, "edges")), ["group", "start"]).filter(F.col("d") <= F.col("edge"))
         sums = core.groupBy("group", "start").agg(
             F.count("*").alias("n"), F.array(*[F.sum(F.col("x")[i]) for i in range(SIZE)]).alias("first"), second.alias("second")
         )
-        found = store(sums.mapInPandas(_estimator(floors), schema), "centres")
-        before = estimate.select("group", "start", F.col("size").alias("before"))
-        falling = not found.join(before, ["group", "start"]).filter(F.col("size") < F.col("before") - settled).isEmpty()
-        estimate = found
+        before = falling.select("group", "start", F.col("size").alias("before"))
+        found = sums.mapInPandas(_estimator(floors), schema).join(before, ["group", "start"])
+        found = store(found.withColumn("falls", F.col("size") < F.col("before") - settled), "centres")
+        # What has settled stays so: the edges are approximate, and by chance a determinant could rise and fall for ever.
+        ended.append(found.filter(~F.col("falls")).drop("before", "falls"))
+        falling = found.filter("falls").drop("before", "falls")
+    estimate = reduce(DataFrame.unionByName, ended, estimate.limit(0))
     least = estimate.groupBy("group").agg(F.min_by(F.struct("centre", "precision"), F.struct("size", "start")).alias("best"))
     estimate = broadcast_if_small(store(least.select("group", "best.*"), "least-determinants"))
     # The core is narrower than the whole; the median distance tells by how much.
