@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from builders import at, ticks_frame
 from tickframe.operators.bars import close_bars
-from tickframe.operators.correlation import pair_returns, same_bar_pairs, signed_shifts
+from tickframe.operators.correlation import (
+    align_pairs,
+    combine_days,
+    day_moments,
+    pair_returns,
+    same_bar_pairs,
+    shift_bars,
+    signed_shifts,
+)
 from tickframe.plans.pipelines import lagged_correlation
 
 CELLS = {
@@ -130,3 +138,14 @@ def test_pair_returns_by_hand(spark):
     want = [(2, 0.1, -0.5), (86_400, -0.5, 0.25), (86_401, -1.0, 0.0)]  # nothing follows a price of zero
     assert [t for t, *_ in got] == [start + dt.timedelta(seconds=t) for t, *_ in want]
     assert [r for _, *rs in got for r in rs] == pytest.approx([r for _, *rs in want for r in rs])
+
+
+def test_pairs_are_exchanged_as_moments_not_as_rows(spark):
+    """Pairs are matched and reduced where their bars lie: between the two, nothing is shuffled."""
+    start = at("20110111", 10, 0)
+    rows = [(s, start + dt.timedelta(seconds=t), t, float(t * t % 7 + i + 1)) for i, s in enumerate("AB") for t in range(0, 1200, 1 + i)]
+    bars = close_bars(ticks_frame(spark, rows), (1000,)).localCheckpoint()
+    days = day_moments(align_pairs(bars, shift_bars(bars, (0, 1))))
+    assert days._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert days.count() == 9  # three stretches for each shift
+    assert {r["shift"]: r.n_returns for r in combine_days(days).collect()} == {-1: 598, 0: 599, 1: 599}

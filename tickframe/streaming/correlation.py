@@ -5,7 +5,7 @@ latest ``(ts, deal_id, price)`` seen so far), stored per batch. The current
 close of a bar is the greatest partial over all batches, so a late trade
 simply adds a later partial. After each batch, the return moments of the days
 that it touched are computed anew from their bars; all other days keep theirs.
-The correlations follow from one row per pair and day.
+The correlations follow from one row per pair and stretch of a day.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from tickframe.operators.correlation import (
     shift_bars,
 )
 from tickframe.operators.ticks import clean_trades
-from tickframe.storage import read_batches, write_batch
+from tickframe.storage import read_batches, store, write_batch
 
 
 def partial_closes(batch: DataFrame, width_ms: int) -> DataFrame:
@@ -79,7 +79,7 @@ def start_live_correlation(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(partial_closes(batch, width_ms), bars_path, batch_id)
-        bars = bars_of_touched_days(batch.sparkSession, bars_path, batch_id, width_ms)
+        bars = store(bars_of_touched_days(batch.sparkSession, bars_path, batch_id, width_ms), "touched-bars")
         write_batch(day_moments(align_pairs(bars, shift_bars(bars, shifts), session)), days_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -90,7 +90,8 @@ def start_live_correlation(
 def latest_correlation(spark: SparkSession, days_path: str) -> DataFrame:
     """The correlations over all trades so far, from each day's newest moments: ``sec1, sec2, shift, corr``."""
     table = read_batches(spark, days_path)
-    moments = F.struct(*[c for c in table.columns if c not in {*PAIR_KEY, "day", "batch_id"}])
-    newest = table.groupBy(*PAIR_KEY, "day").agg(F.max_by(moments, "batch_id").alias("moments"))
-    days = newest.select(*PAIR_KEY, "day", "moments.*")
+    moments = F.struct(*[c for c in table.columns if c not in {*PAIR_KEY, "day", "stretch", "batch_id"}])
+    # Later trades only add bars, so every stretch that was stored once is also in its day's newest rows.
+    newest = table.groupBy(*PAIR_KEY, "stretch").agg(F.max_by(moments, "batch_id").alias("moments"))
+    days = newest.select(*PAIR_KEY, "stretch", "moments.*")
     return correlation_of_moments(combine_days(days)).select("sec1", "sec2", "shift", "corr")
