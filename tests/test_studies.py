@@ -120,3 +120,12 @@ def test_turnover_adds_up(spark):
     assert got[t.date(), 10, "A"] == got[None, None, "A"] == (1, 7) and got[None, None, None] == (2, 7) and got[None, 11, None] == (1, 0)
     assert len(got) == 2 * 6 + 2  # the day alone and the grand total hold both
     assert feed_reports.turnover(spark.createDataFrame([], TRADES)).count() == 0
+
+
+def test_turnover_tasks_follow_the_trades(spark, monkeypatch):
+    """More trades give more tasks, not larger ones."""
+    monkeypatch.setattr(feed_reports, "TASK_TRADES", 10)
+    trades = spark.range(1000).selectExpr("'A' symbol", "timestamp_ntz'2024-03-04 10:00:00' ts", "id deal_id", "1D price", "1L volume")
+    report = feed_reports.turnover(trades)
+    assert "101), REPARTITION_BY_NUM" in report._jdf.queryExecution().executedPlan().toString()
+    assert {(r.deals, r.volume) for r in report.collect()} == {(1000, 1000)}

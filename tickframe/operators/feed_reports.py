@@ -11,6 +11,8 @@ from tickframe.storage import store
 
 #: Values in one range when quantiles are searched.
 RANGE = 1 << 16
+#: Trades among which one task looks for repeated deals.
+TASK_TRADES = 1_000_000
 
 
 def exact_quantiles(values: DataFrame, by: str, value: str, percents: Mapping[str, int]) -> DataFrame:
@@ -63,10 +65,12 @@ def turnover(trades: DataFrame) -> DataFrame:
     values of a column. Repeated deals and volumes count once; a missing or
     negative volume adds nothing. A deal belongs to one date, hour and symbol,
     so only these are counted from trades, and all subtotals from their sums.
+    ``trades`` are counted first, so that a task's share doesn't grow with them.
     """
     deal = ["symbol", "ts", "deal_id"]
     # Dealt out by deal once: both steps of counting then need no further shuffle.
-    rows = trades.select(*deal, "price", "volume").repartition(*deal).distinct()
+    tasks = max(trades.sparkSession.sparkContext.defaultParallelism, trades.count() // TASK_TRADES + 1)
+    rows = trades.select(*deal, "price", "volume").repartition(tasks, *deal).distinct()
     deals = rows.groupBy(*deal).agg(F.sum(F.greatest(F.coalesce("volume", F.lit(0)), F.lit(0))).alias("volume"))
     cells = deals.groupBy(F.to_date("ts").alias("day"), F.hour("ts").alias("hour"), "symbol").agg(
         F.count("*").alias("deals"), F.sum("volume").alias("volume")
