@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -149,3 +150,27 @@ def test_pairs_are_exchanged_as_moments_not_as_rows(spark):
     assert days._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert days.count() == 9  # three stretches for each shift
     assert {r["shift"]: r.n_returns for r in combine_days(days).collect()} == {-1: 598, 0: 599, 1: 599}
+
+
+def test_matched_bars_are_neither_listed_nor_sorted(spark):
+    """Moments come straight from the bars of a stretch; rows of single matches would outgrow any disk."""
+    rows = [(s, at("20110111", 10, 0, t), t, float(t + 1)) for s in "AB" for t in range(5)]
+    bars = close_bars(ticks_frame(spark, rows), (1000,)).localCheckpoint()
+    plan = day_moments(align_pairs(bars, shift_bars(bars, (0, 1))))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Generate inline" not in plan
+
+
+def test_returns_of_sparse_series_equal_those_taken_pair_by_pair(spark):
+    start, draw = at("20110111", 10, 0), random.Random(5)
+    closes = {s: {t: float(draw.randrange(4)) for t in range(1500) if draw.random() < share} for s, share in (("A", 0.9), ("Z", 0.3), ("a", 0.02))}
+    rows = [(s, start + dt.timedelta(seconds=t), t, p) for s, ps in closes.items() for t, p in ps.items()]
+    bars = close_bars(ticks_frame(spark, rows), (1000,)).localCheckpoint()
+    want = {}
+    for one, two in (("A", "Z"), ("A", "a"), ("Z", "a")):
+        for k in (-1, 0, 1):
+            both = [(t, closes[one][t], closes[two][t - k]) for t in sorted(closes[one]) if t - k in closes[two]]
+            for (_, q1, q2), (t, p1, p2) in zip(both, both[1:]):
+                if q1 and q2:
+                    want[one, two, k, start + dt.timedelta(seconds=t)] = ((p1 - q1) / q1, (p2 - q2) / q2)
+    got = pair_returns(align_pairs(bars, shift_bars(bars, (0, 1)))).collect()
+    assert {(r.sec1, r.sec2, r.shift, r.bar_start): (r.r1, r.r2) for r in got} == want and len(got) == len(want)

@@ -15,6 +15,7 @@ from tickframe.operators.correlation import (
     best_lag,
     correlation_report,
     lead_lag_beta,
+    matched_bars,
     pair_correlation,
     pair_returns,
     rank_by_strength,
@@ -81,6 +82,7 @@ __all__ = [
     "intraday_ohlc",
     "latest_candles",
     "lead_lag_beta",
+    "matched_bars",
     "multi_width_ohlc",
     "ohlc",
     "pair_correlation",
