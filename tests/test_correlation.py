@@ -10,6 +10,7 @@ from tickframe.operators.correlation import (
     align_pairs,
     combine_days,
     day_moments,
+    matched_bars,
     pair_returns,
     same_bar_pairs,
     shift_bars,
@@ -148,7 +149,7 @@ def test_pairs_are_exchanged_as_moments_not_as_rows(spark):
     bars = close_bars(ticks_frame(spark, rows), (1000,)).localCheckpoint()
     days = day_moments(align_pairs(bars, shift_bars(bars, (0, 1))))
     assert days._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
-    assert days.count() == 9  # three stretches for each shift
+    assert days.count() == 3  # one stretch for each shift
     assert {r["shift"]: r.n_returns for r in combine_days(days).collect()} == {-1: 598, 0: 599, 1: 599}
 
 
@@ -174,3 +175,25 @@ def test_returns_of_sparse_series_equal_those_taken_pair_by_pair(spark):
                     want[one, two, k, start + dt.timedelta(seconds=t)] = ((p1 - q1) / q1, (p2 - q2) / q2)
     got = pair_returns(align_pairs(bars, shift_bars(bars, (0, 1)))).collect()
     assert {(r.sec1, r.sec2, r.shift, r.bar_start): (r.r1, r.r2) for r in got} == want and len(got) == len(want)
+
+
+def test_a_bar_is_exchanged_once_for_each_leg_whatever_its_shifts(spark):
+    """Nine bars lie within one stretch; the tenth moves into the next one as well, which begins at 11:22:40."""
+    rows = [(s, at("20110111", 11, 22, t), t, float(t + 1)) for s in "AB" for t in (*range(9), 37)]
+    bars = close_bars(ticks_frame(spark, rows), (1000,)).localCheckpoint()
+    legs = align_pairs(bars, shift_bars(bars, range(6), listed=False))
+    assert legs.filter("shifts IS NULL").count() == 20 and legs.filter("shifts IS NOT NULL").count() == 22
+
+
+def test_pairs_are_matched_across_stretches_in_both_forms_of_shifted_bars(spark):
+    start, draw = at("20110111", 11, 20), random.Random(7)
+    closes = {s: {t: float(draw.randrange(1, 9)) for t in range(320) if draw.random() < 0.6} for s in "ABC"}
+    rows = [(s, start + dt.timedelta(seconds=t), t, p) for s, ps in closes.items() for t, p in ps.items()]
+    bars = close_bars(ticks_frame(spark, rows), (1000,)).localCheckpoint()
+    want = {(a, b, k, start + dt.timedelta(seconds=t), p, closes[b][t - k])
+            for a, b in ("AB", "AC", "BC") for k in (-3, 0, 3) for t, p in closes[a].items() if t - k in closes[b]}
+    for listed in (True, False):
+        aligned = align_pairs(bars, shift_bars(bars, (0, 3), listed=listed))
+        got = [(r.sec1, r.sec2, r["shift"], r.bar_start, r.p1, r.p2) for r in matched_bars(aligned).collect()]
+        assert set(got) == want and len(got) == len(want)
+        assert pair_returns(aligned).count() == len(want) - 9  # all but the first of each series

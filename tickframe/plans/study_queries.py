@@ -67,7 +67,7 @@ def lead_lag_holdout(spark: SparkSession, tables_dir: str, split: dt.date = dt.d
     where the later dates give no correlation.
     """
     bars = store(close_bars(trade_ticks(spark, tables_dir), (10_000,)), "close-bars")
-    days = store(day_moments(align_pairs(bars, shift_bars(bars, range(6)), (1000, 1800))), "day-moments")
+    days = store(day_moments(align_pairs(bars, shift_bars(bars, range(6), listed=False), (1000, 1800))), "day-moments")
     train, test = (correlation_of_moments(combine_days(days.filter(part))) for part in (F.col("day") < split, F.col("day") >= split))
     rank = F.struct(-F.round(F.abs("corr"), 6), F.abs("shift"), F.col("shift"))
     best = train.groupBy("sec1", "sec2").agg(F.min_by(F.struct("shift", F.col("corr").alias("train_corr")), rank).alias("best"))

@@ -80,7 +80,7 @@ def start_live_correlation(
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(partial_closes(batch, width_ms), bars_path, batch_id)
         bars = store(bars_of_touched_days(batch.sparkSession, bars_path, batch_id, width_ms), "touched-bars")
-        write_batch(day_moments(align_pairs(bars, shift_bars(bars, shifts), session)), days_path, batch_id)
+        write_batch(day_moments(align_pairs(bars, shift_bars(bars, shifts, listed=False), session)), days_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
