@@ -8,7 +8,7 @@ from tickframe.plans import file_queries, trade_queries
 from tickframe.plans.backfill import day_candles
 from tickframe.sources.trades import read_trades
 from tickframe.storage import write_batch
-from tickframe.streaming.trades import stored_deals
+from tickframe.streaming.trades import id_gaps, stored_deals
 
 
 def _plan(df) -> str:
@@ -57,6 +57,16 @@ def test_replay_check_reads_only_the_batch_id_range(spark, scratch):
     assert stored_deals(spark, path, 0, 3, 5).count() == 0
 
 
+def test_replay_check_passes_over_the_gaps_of_a_batch_with_stale_deals(spark, scratch):
+    path = os.path.join(scratch, f"stored-{uuid.uuid4().hex[:8]}")
+    write_batch(spark.range(10_000).withColumnRenamed("id", "deal_id"), path, 0)
+    batch = spark.createDataFrame([(i,) for i in (3, 9_000, 9_001, 9_002)], "deal_id bigint")
+    gaps = id_gaps(batch, 3, 9_002)
+    assert gaps == [(3, 9_000)]
+    seen = stored_deals(spark, path, 1, 3, 9_002, gaps)
+    assert sorted(r.deal_id for r in seen.collect()) == [3, 9_000, 9_001, 9_002]
+
+
 def test_pair_queries_scan_the_feed_once(spark, sf001):
     for query in (trade_queries.aligned_bar_pairs, trade_queries.lead_lag_beta):
         assert "trades.parquet" not in _plan(query(spark, sf001))  # the feed has been read into stored bars by then

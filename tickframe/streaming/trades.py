@@ -17,6 +17,8 @@ example the next day's first trade) is seen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -181,25 +183,50 @@ def ingest_batch(batch: DataFrame, batch_id: int, ticks_path: str, quarantine_pa
         )
         fresh = _first_arrivals(valid)
         lo, hi = valid.agg(F.min("deal_id"), F.max("deal_id")).first()
-        seen = stored_deals(spark, ticks_path, batch_id, lo, hi) if lo is not None else None
+        seen = stored_deals(spark, ticks_path, batch_id, lo, hi, id_gaps(valid, lo, hi)) if lo is not None else None
         if seen is not None:
             fresh = fresh.join(seen, "deal_id", "left_anti")
-        write_batch(fresh.select("symbol", "ts", "deal_id", "price", "recv_ts"), ticks_path, batch_id)
+        # In order of their ids, so that later batches can skip most pages of the stored files.
+        ticks = fresh.select("symbol", "ts", "deal_id", "price", "recv_ts").sortWithinPartitions("deal_id")
+        write_batch(ticks, ticks_path, batch_id)
         write_batch(tagged.filter(F.col("reason").isNotNull()).select(*TRADE_COLUMNS, "reason"), quarantine_path, batch_id)
     finally:
         tagged.unpersist()
 
 
-def stored_deals(spark: SparkSession, ticks_path: str, before: int, lo: int, hi: int) -> DataFrame | None:
-    """Deal ids stored by batches before ``before`` within ``[lo, hi]``, or ``None`` before the first.
+#: Pieces into which a batch's range of ids is cut to find its gaps, and the number of gaps that are used.
+ID_PIECES, ID_GAPS = 1000, 20
+
+
+def id_gaps(valid: DataFrame, lo: int, hi: int) -> list[tuple[int, int]]:
+    """The widest gaps between the deal ids of a batch, each as the ids before and after it.
+
+    Ids grow with time, but a few stale deals have very old ones. The range of
+    a batch's ids alone would then hold nearly all deals stored so far.
+    """
+    piece = F.floor((F.col("deal_id").cast("double") - F.lit(float(lo))) / ((hi - lo) / ID_PIECES + 1))
+    pieces = valid.groupBy(piece.alias("piece")).agg(F.min("deal_id").alias("lo"), F.max("deal_id").alias("hi"))
+    runs = sorted((r.lo, r.hi) for r in pieces.collect())
+    gaps = [(before, after) for (_, before), (after, _) in zip(runs, runs[1:])]
+    return sorted(gaps, key=lambda gap: gap[0] - gap[1])[:ID_GAPS]
+
+
+def stored_deals(
+    spark: SparkSession, ticks_path: str, before: int, lo: int, hi: int, gaps: Sequence[tuple[int, int]] = ()
+) -> DataFrame | None:
+    """Deal ids stored by batches before ``before`` within ``[lo, hi]`` and outside ``gaps``, or ``None`` before the first.
 
-    Only these can be replays of a batch whose ids span ``[lo, hi]``; the
-    range reaches the Parquet scan, which skips stored files outside it.
+    Only these can be replays of a batch whose ids span ``[lo, hi]`` with
+    these gaps; both reach the Parquet scan, which skips what lies elsewhere.
     """
     earlier = _stored_batches(spark, ticks_path, before)
     if earlier is None:
         return None
-    return earlier.filter(F.col("deal_id").between(lo, hi)).select("deal_id")
+    deal = F.col("deal_id")
+    near = earlier.filter(deal.between(lo, hi))
+    for last, following in gaps:
+        near = near.filter((deal <= last) | (deal >= following))
+    return near.select("deal_id")
 
 
 def _stored_batches(spark: SparkSession, path: str, before: int) -> DataFrame | None:
