@@ -129,3 +129,19 @@ def test_running_word_count_resumes_without_recounting(spark, run_dir):
     ).awaitTermination()
     got = {r.word: r["count"] for r in live_text.current_counts(spark, out).collect()}
     assert got == {"the": 4, "cat": 3, "dog": 1, "": 1}
+
+
+def test_state_has_a_few_parts_for_each_core_whatever_the_shuffle_setting(spark, run_dir):
+    """Every batch opens and stores each part, so hundreds of them would take longer than the trades."""
+    landing, out, ck = (os.path.join(run_dir, n) for n in ("landing", "out", "ck"))
+    land(spark, landing, [trade("A", sec(1), 1, 10.0, sec(1))], 0)
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, 150)
+    try:
+        live.start_append(live.live_close_bars(live.read_trade_stream(spark, landing)), out, ck).awaitTermination()
+        assert spark.conf.get(key) == "150"
+    finally:
+        spark.conf.set(key, before)
+    parts = [name for name in os.listdir(os.path.join(ck, "state", "0")) if name.isdigit()]
+    assert len(parts) == max(24, 2 * spark.sparkContext.defaultParallelism)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickframe.operators.text import tokens_of_lines, word_count
 from tickframe.sources.text import NOTICE_LINE_SCHEMA
 from tickframe.storage import read_batches, write_batch
+from tickframe.streaming.state import start_with_state
 
 
 def read_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -38,7 +39,7 @@ def start_word_count(counts: DataFrame, output: str, checkpoint: str, available_
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_with_state(counts.sparkSession, writer)
 
 
 def current_counts(spark: SparkSession, output: str) -> DataFrame:

@@ -28,6 +28,7 @@ from tickframe.operators.candles import ohlc_aggregates
 from tickframe.operators.ticks import clean_trades, filter_session, tag_trades
 from tickframe.sources.trades import TRADE_COLUMNS, TRADE_SCHEMA
 from tickframe.storage import read_batches, write_batch
+from tickframe.streaming.state import start_with_state
 
 
 def read_trade_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -150,7 +151,7 @@ def start_append(
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_with_state(bars.sparkSession, writer)
 
 
 def _first_arrivals(valid: DataFrame) -> DataFrame:
