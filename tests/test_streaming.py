@@ -145,3 +145,14 @@ def test_state_has_a_few_parts_for_each_core_whatever_the_shuffle_setting(spark,
         spark.conf.set(key, before)
     parts = [name for name in os.listdir(os.path.join(ck, "state", "0")) if name.isdigit()]
     assert len(parts) == max(24, 2 * spark.sparkContext.defaultParallelism)
+
+
+def test_only_trades_that_can_be_dated_ahead_are_parsed_a_second_time(spark, run_dir):
+    """Those are told by their text; second 60, which is the next minute's first, is no exception."""
+    rows = [
+        trade("A", sec(1), 1, 10.0, sec(2)),
+        trade("A", sec(500), 2, 10.0, sec(2)),  # made-up wrong time
+        trade("A", "20240304100060000", 3, 10.0, sec(-1)),
+        trade("A", None, 4, 10.0, sec(2)),
+    ]
+    assert sorted(r.id_deal for r in live._perhaps_ahead(trades_frame(spark, rows)).collect()) == [2, 3]

@@ -48,6 +48,11 @@ def _dated_ahead() -> Column:
     return event_time(F.col("ts")) > F.timestamp_add("MILLISECOND", F.lit(AHEAD_MS), event_time(F.col("recv_ts")))
 
 
+def _perhaps_ahead(stream: DataFrame) -> DataFrame:
+    """The few rows that can be dated ahead, told by their text, so that no other row's time is parsed a second time."""
+    return stream.filter(F.col("moment").substr(1, 14) > F.date_format("recv_ts", "yyyyMMddHHmmss"))
+
+
 def _deadline_ticks(stream: DataFrame, width_ms: int, lateness_ms: int, session, date_from=None) -> DataFrame:
     ticks = clean_trades(stream, keep_recv_ts=True, date_from=date_from)
     if session is not None:
@@ -67,7 +72,8 @@ def _counted(stream: DataFrame, width_ms: int, lateness_ms: int, session, date_f
     # This test mentions the watermarked column, so it stays above the
     # watermark and late rows still move the watermark forward.
     on_time = _watched(ticks, "deadline", width_ms + lateness_ms).filter(event_time(F.col("recv_ts")) < F.col("deadline"))
-    return on_time.unionByName(ticks.filter(_dated_ahead()))
+    ahead = _deadline_ticks(_perhaps_ahead(stream), width_ms, lateness_ms, session, date_from).filter(_dated_ahead())
+    return on_time.unionByName(ahead)
 
 
 def live_candles(
@@ -125,9 +131,9 @@ def live_bursts(stream: DataFrame, gap_ms: int = 10_000, lateness_ms: int = 600_
     trade; of several prices the lowest counts. Returns ``symbol, first_ts,
     last_ts, trades, open, close``.
     """
-    ticks = clean_trades(stream, keep_recv_ts=True).withColumn("time", event_time(F.col("ts")))
+    ticks, ahead = (clean_trades(rows).withColumn("time", event_time(F.col("ts"))) for rows in (stream, _perhaps_ahead(stream)))
     in_time = event_time(F.col("recv_ts")) < F.timestamp_add("MILLISECOND", F.lit(lateness_ms), F.col("time"))
-    counted = _watched(ticks, "time", lateness_ms).filter(in_time).unionByName(ticks.filter(_dated_ahead()))
+    counted = _watched(ticks, "time", lateness_ms).filter(in_time).unionByName(ahead.filter(_dated_ahead()))
     trades = counted.groupBy("symbol", "time", "ts", "deal_id").agg(F.min("price").alias("price"))
     # Session windows that touch are merged, and times are whole milliseconds.
     key = tick_order_key(F.col("ts"), F.col("deal_id"))
